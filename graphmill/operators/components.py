@@ -28,6 +28,7 @@ vertex rely on Spark's adaptive skew-join splitting.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,18 +131,42 @@ _ROUND_DIR = re.compile(r"^round-(\d{4})-[0-9a-f]+$")
 
 
 def _propagation_edges(adjacency: DataFrame) -> DataFrame:
-    """Distinct directed listed pairs without self-loops, partitioned on ``src`` and cached.
+    """Loop-invariant routing table ``(src, dst, own)`` for propagation rounds.
 
-    The edge set does not change across rounds, so it is shuffled once; every
-    round then only moves labels and messages.
+    Distinct listed pairs without self-loops, plus one ``own`` row ``(v, v)``
+    for every vertex.  Joining it with the labels on ``src`` yields, in a
+    single inner join that reads the labels once, both the messages and every
+    labelled vertex's own label; the join stays splittable on a hot ``src``.
     """
     rows = adjacency_rows(adjacency)
-    edges = (
+    listed = (
         rows.select(F.col("vid").alias("src"), F.explode("adjacent").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
+        .withColumn("own", F.lit(False))
+    )
+    selves = all_vertices(adjacency).select(
+        F.col("vid").alias("src"), F.col("vid").alias("dst"), F.lit(True).alias("own")
+    )
+    return save_stage(listed.unionByName(selves), fresh_folder(adjacency.sparkSession, "routes"))
+
+
+def _round(routes: DataFrame, labels: DataFrame, r: int) -> DataFrame:
+    """Round ``r`` over ``(vid, component, changed_at)`` labels; ``changed_at`` is the last change."""
+    sent = routes.join(labels, routes["src"] == labels["vid"]).select(
+        routes["dst"].alias("vid"), labels["component"], routes["own"], labels["changed_at"]
+    )
+    return sent.groupBy("vid").agg(
+        F.min("component").alias("component"),
+        F.min(F.when(F.col("own"), F.col("component"))).alias("_before"),
+        F.max(F.when(F.col("own"), F.col("changed_at"))).alias("_prev"),
+    ).select(
+        "vid",
+        "component",
+        F.when(
+            F.col("_before").isNull() | (F.col("component") < F.col("_before")), F.lit(r)
+        ).otherwise(F.col("_prev")).cast("int").alias("changed_at"),
     )
-    return edges.repartition("src").persist()
 
 
 def _last_complete_round(spark: SparkSession, stage_dir: str) -> tuple[int, str] | None:
@@ -157,31 +182,29 @@ def _last_complete_round(spark: SparkSession, stage_dir: str) -> tuple[int, str]
 
 def propagate_labels(adjacency: DataFrame, rounds: int | None = 5, stage_dir: str | None = None,
                      resume: bool = False, max_rounds: int = 10_000,
-                     keep_rounds: bool | None = None) -> tuple[DataFrame, RoundLog]:
+                     rounds_per_stage: int = 8) -> tuple[DataFrame, RoundLog]:
     """Run minimum-label propagation for ``rounds`` rounds (``None``: to a fixed point).
 
-    Each round's labels are written under ``stage_dir`` as ``round-NNNN-<id>``;
-    a folder counts only once its commit marker exists.  With ``resume=True`` the
-    run continues from the last complete round found there; partly written
-    rounds are never read.  Stopping early once a round changes nothing is
-    exact.  Without ``stage_dir`` a fresh folder under the session's checkpoint
-    folder is used and intermediate rounds are removed as the run advances.
+    With ``stage_dir`` every round's labels are written there as
+    ``round-NNNN-<id>``; a folder counts only once its commit marker exists, and
+    with ``resume=True`` the run continues from the last complete round found
+    there (partly written rounds are never read).  Without ``stage_dir``,
+    ``rounds_per_stage`` rounds run as one plan between stage tables in a
+    fresh folder.  Stopping once a round changes nothing is exact.
     """
     spark = adjacency.sparkSession
-    own_dir = stage_dir is None
+    keep_rounds = stage_dir is not None
     stage_dir = stage_dir or fresh_folder(spark, "propagation")
-    if keep_rounds is None:
-        keep_rounds = not own_dir
-    edges = _propagation_edges(adjacency)
-    start, labels, last_change = 0, None, 0
+    step = 1 if keep_rounds else max(1, rounds_per_stage)
+    routes = _propagation_edges(adjacency)
+    start, labels = 0, None
     if resume:
         found = _last_complete_round(spark, stage_dir)
         if found is not None:
             start, path = found
             labels = spark.read.parquet(path)
-            last_change = start if start > 0 and not labels.where("changed").isEmpty() else 0
     if labels is None:
-        labels = initial_labels(adjacency).withColumn("changed", F.lit(False))
+        labels = initial_labels(adjacency).withColumn("changed_at", F.lit(0))
         first = f"{stage_dir}/round-0000-{_tag()}"
         labels = save_stage(labels, first)
         previous = None if keep_rounds else first
@@ -189,29 +212,27 @@ def propagate_labels(adjacency: DataFrame, rounds: int | None = 5, stage_dir: st
         previous = None
     limit = rounds if rounds is not None else max_rounds
     r = start
-    done = start > 0 and labels.where("changed").isEmpty()
+    last_change = labels.agg(F.max("changed_at")).first()[0] or 0
+    done = start > 0 and last_change < start
     while r < limit and not done:
-        r += 1
-        nxt = _merge_round(edges, labels.select("vid", "component"))
+        block_end = min(limit, r + step)
+        nxt = labels
+        for k in range(r + 1, block_end + 1):
+            nxt = _round(routes, nxt, k)
+        r = block_end
         path = f"{stage_dir}/round-{r:04d}-{_tag()}"
-        labels_next = save_stage(nxt, path)
-        if not keep_rounds and previous is not None:
+        labels = save_stage(nxt, path)
+        if previous is not None:
             remove_own_folder(spark, previous)
-        previous = path if not keep_rounds else None
-        labels = labels_next
-        if labels.where("changed").isEmpty():
-            done = True
-        else:
-            last_change = r
-    edges.unpersist()
+        previous = None if keep_rounds else path
+        last_change = labels.agg(F.max("changed_at")).first()[0] or 0
+        done = last_change < r
     if rounds is None and not done:
         raise ConvergenceError(f"label propagation did not settle within {max_rounds} rounds")
     return labels.select("vid", "component"), RoundLog(last_change, r)
 
 
 def _tag() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:8]
 
 
@@ -282,13 +303,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     current = save_stage(e, current_path)
     converged = False
     for r in range(1, max_rounds + 1):
-        large_path = f"{stage_dir}/large-{r:03d}"
-        large = save_stage(_large_star(current), large_path)
+        # one plan per round: the large-star result feeds the small-star step
+        # directly (Spark reuses its shuffle for both uses), one table is written
+        path = f"{stage_dir}/round-{r:03d}"
+        current = save_stage(_small_star(_large_star(current)), path)
         remove_own_folder(spark, current_path)
-        small_path = f"{stage_dir}/small-{r:03d}"
-        current = save_stage(_small_star(large), small_path)
-        remove_own_folder(spark, large_path)
-        current_path = small_path
+        current_path = path
         if _is_star_forest(current):
             converged = True
             break

@@ -50,71 +50,88 @@ def hop_distances(edges: DataFrame, source: DataFrame, max_rounds: int = 100_000
     return spark.read.parquet(stage_dir).select("vid", F.col("hops").cast("bigint"))
 
 
+def _rank_step(ranks: DataFrame, routes: DataFrame, damping: float, teleport: float) -> DataFrame:
+    """One Jacobi step ``y <- teleport + damping * P y`` reading ``ranks`` exactly once.
+
+    ``routes`` holds every out-link ``(src, dst, p)`` plus an ``own`` row per
+    vertex, so a single inner join on ``src`` yields both the shares sent to
+    each destination and each vertex's previous value; several steps can then
+    be chained lazily, and the join stays splittable on a hot source.
+    """
+    sent = routes.join(ranks, routes["src"] == ranks["vid"]).select(
+        routes["dst"].alias("vid"),
+        (routes["p"] * ranks["rank"]).alias("inflow"),
+        F.when(routes["own"], ranks["rank"]).alias("old"),
+    )
+    return (
+        sent.groupBy("vid")
+        .agg(F.sum("inflow").alias("inflow"), F.max("old").alias("old"))
+        .select(
+            "vid",
+            (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("rank"),
+            "old",
+        )
+    )
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-             max_iterations: int = 500, stage_dir: str | None = None) -> DataFrame:
+             max_iterations: int = 1000, steps_per_stage: int = 10,
+             stage_dir: str | None = None) -> DataFrame:
     """``(vid, rank)``: PageRank over weighted directed edges, summing to 1.
 
     Each vertex ``u`` passes ``damping * rank(u)`` to its destinations in
     proportion to edge multiplicity; vertices without out-edges spread theirs
-    evenly over all vertices; every vertex gets ``(1 - damping) / |V|``.  The
-    loop runs until the largest relative change of any rank is below
-    ``tolerance`` and raises if ``max_iterations`` is reached first.
+    evenly over all vertices; every vertex gets ``(1 - damping) / |V|``.
+
+    With uniform teleport and uniform redistribution of dangling mass, the
+    PageRank vector is proportional to the solution of
+    ``y = damping * P y + 1/|V|`` where ``P`` only holds real out-links
+    (Langville and Meyer, *Deeper Inside PageRank*, 2004).  That iteration needs
+    no global sum per step, so ``steps_per_stage`` steps run as one lazy plan;
+    then ``y`` is written to a stage table (cutting lineage: a lost executor
+    costs at most one block) and the largest relative change of the block's
+    last step is checked.  The loop stops once it is below ``tolerance`` and
+    raises if ``max_iterations`` steps did not get there; ranks are ``y``
+    normalised to sum 1.
     """
     spark = edges.sparkSession
     stage_dir = stage_dir or fresh_folder(spark, "pagerank")
     weights = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
     out_w = weights.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    vertices = save_stage(
+        edges.select(F.explode(F.array("src", "dst")).alias("vid")).distinct(),
+        f"{stage_dir}/vertices",
+    )
     links = (
         weights.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-        .repartition("src")
-        .persist()
+        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"), F.lit(False).alias("own"))
     )
-    vertices = (
-        edges.select(F.col("src").alias("vid"))
-        .unionByName(edges.select(F.col("dst").alias("vid")))
-        .distinct()
-        .join(out_w.select(F.col("src").alias("vid"), F.lit(False).alias("dangling")), "vid", "left")
-        .select("vid", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+    selves = vertices.select(
+        F.col("vid").alias("src"), F.col("vid").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own")
     )
-    vertices = save_stage(vertices, f"{stage_dir}/vertices")
+    links = save_stage(links.unionByName(selves), f"{stage_dir}/routes")
     n = vertices.count()
     if n == 0:
-        links.unpersist()
         return vertices.select("vid", F.lit(0.0).alias("rank"))
-    base = (1.0 - damping) / n
-    path = f"{stage_dir}/iter-0000"
-    ranks = save_stage(
-        vertices.select("vid", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(1.0).alias("change")),
-        path,
-    )
-    for it in range(1, max_iterations + 1):
-        dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        received = (
-            links.join(ranks.select(F.col("vid").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("vid"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
-        )
-        new = (
-            ranks.select("vid", "dangling", F.col("rank").alias("old"))
-            .join(received, "vid", "left")
-            .select(
-                "vid",
-                "dangling",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling_mass / F.lit(n))
-                ).alias("rank"),
-                "old",
-            )
-            .select("vid", "dangling", "rank", (F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("change"))
+    teleport = 1.0 / n
+    ranks = vertices.select("vid", F.lit(teleport).alias("rank"))
+    done_steps, previous = 0, None
+    while done_steps < max_iterations:
+        block = min(steps_per_stage, max_iterations - done_steps)
+        y = ranks
+        for _ in range(block):
+            y = _rank_step(y.select("vid", "rank"), links, damping, teleport)
+        done_steps += block
+        path = f"{stage_dir}/step-{done_steps:06d}"
+        staged = save_stage(
+            y.select("vid", "rank", (F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change")),
+            path,
         )
-        new_path = f"{stage_dir}/iter-{it:04d}"
-        ranks = save_stage(new, new_path)
-        remove_own_folder(spark, path)
-        path = new_path
-        if ranks.agg(F.max("change")).first()[0] < tolerance:
-            links.unpersist()
-            return ranks.select("vid", "rank")
-    links.unpersist()
-    raise ConvergenceError(f"PageRank not within tolerance after {max_iterations} iterations")
+        if previous is not None:
+            remove_own_folder(spark, previous)
+        previous = path
+        ranks = staged.select("vid", "rank")
+        if staged.agg(F.max("change")).first()[0] < tolerance:
+            total = staged.agg(F.sum("rank")).scalar()
+            return staged.select("vid", (F.col("rank") / total).alias("rank"))
+    raise ConvergenceError(f"PageRank not within tolerance after {max_iterations} steps")

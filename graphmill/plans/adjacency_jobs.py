@@ -258,10 +258,9 @@ GROUP BY c.component HAVING count(DISTINCT f.component) > 1
 def label_rounds_to_converge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds directed propagation needs, against the fixed five, with label counts."""
     adj = adjacency(spark, data_dir)
-    stage_dir = output_folder(spark, "rounds_to_converge", None)
-    five, _ = cc.propagate_labels(adj, 5, stage_dir)
+    five, _ = cc.propagate_labels(adj, 5)
     after_five = five.select("component").distinct().count()
-    fixed, log = cc.propagate_labels(adj, None, stage_dir, resume=True)
+    fixed, log = cc.propagate_labels(adj, None)
     at_fixed = fixed.select("component").distinct().count()
     components = cc.adjacency_components(adj).select("component").distinct().count()
     return spark.createDataFrame(

@@ -32,10 +32,15 @@ EVENT_SCHEMA = (
 DEGREE_SCHEMA = "vid bigint, degree bigint, last_event_time timestamp"
 
 
-def load_batches(events: DataFrame) -> list[str]:
-    """The distinct UTC load dates of a log, ascending (one short string per day)."""
-    days = events.select(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd").alias("d")).distinct()
-    return sorted(r.d for r in days.collect())
+def load_batches(events: DataFrame) -> dict[str, tuple[int, int]]:
+    """``{load date: (min event_id, max event_id)}`` of a log, one entry per UTC day.
+
+    One row per day reaches the driver, so the size is the number of days.
+    """
+    days = events.groupBy(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd").alias("d")).agg(
+        F.min("event_id").alias("lo"), F.max("event_id").alias("hi")
+    )
+    return {r.d: (r.lo, r.hi) for r in sorted(days.collect())}
 
 
 def batch_rows(events: DataFrame, day: str) -> DataFrame:
@@ -67,7 +72,7 @@ class EventTable:
         table = self.spark.read.schema(EVENT_SCHEMA).parquet(self.folder)
         return table.where(F.col("batch").isin(days) & F.col("attempt").isin(attempts))
 
-    def merge(self, batch: DataFrame, day: str) -> DataFrame:
+    def merge(self, batch: DataFrame, day: str, id_range: tuple[int, int] | None = None) -> DataFrame:
         """Insert the events of ``batch`` that are not stored yet; returns the batch's new events."""
         if day not in self.committed:
             first = batch.groupBy("event_id").agg(
@@ -78,7 +83,7 @@ class EventTable:
             )
             stored = self.read(before=day)
             if stored is not None:
-                lo, hi = batch.agg(F.min("event_id"), F.max("event_id")).first()
+                lo, hi = id_range or batch.agg(F.min("event_id"), F.max("event_id")).first()
                 if lo is not None:
                     seen = stored.where(F.col("event_id").between(lo, hi)).select("event_id")
                     first = first.join(seen, "event_id", "left_anti")
@@ -108,10 +113,10 @@ def dedupe_edge_events(spark: SparkSession, data_dir: str, table_dir: str | None
     events = edge_events(spark, data_dir)
     table = EventTable(spark, f"{table_dir}/events")
     done = merged_batches(spark, table_dir)
-    for day in load_batches(events):
+    for day, id_range in load_batches(events).items():
         if day in done:
             continue
-        table.merge(batch_rows(events, day), day)
+        table.merge(batch_rows(events, day), day, id_range)
         _record(spark, table_dir, day)
     stored = table.read()
     if stored is None:
@@ -148,10 +153,10 @@ def incremental_out_degree(spark: SparkSession, data_dir: str, table_dir: str |
     table = EventTable(spark, f"{table_dir}/events")
     versions = _degree_versions(spark, f"{table_dir}/degrees")
     done = merged_batches(spark, table_dir)
-    for day in load_batches(events):
+    for day, id_range in load_batches(events).items():
         if day in done:
             continue
-        new = table.merge(batch_rows(events, day), day)
+        new = table.merge(batch_rows(events, day), day, id_range)
         if day not in versions:
             earlier = [d for d in versions if d < day]
             previous = spark.read.schema(DEGREE_SCHEMA).parquet(versions[max(earlier)]) if earlier else None
