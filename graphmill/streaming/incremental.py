@@ -17,6 +17,7 @@ is restartable and never rewrites what an earlier merge committed:
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ EVENT_SCHEMA = (
     "batch string, attempt string"
 )
 DEGREE_SCHEMA = "vid bigint, degree bigint, last_event_time timestamp"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar date of a timestamp column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def load_batches(events: DataFrame) -> dict[str, tuple[int, int]]:
@@ -37,15 +44,23 @@ def load_batches(events: DataFrame) -> dict[str, tuple[int, int]]:
 
     One row per day reaches the driver, so the size is the number of days.
     """
-    days = events.groupBy(F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd").alias("d")).agg(
+    days = events.groupBy(F.date_format(utc_day("loaded_at"), "yyyy-MM-dd").alias("d")).agg(
         F.min("event_id").alias("lo"), F.max("event_id").alias("hi")
     )
     return {r.d: (r.lo, r.hi) for r in sorted(days.collect())}
 
 
 def batch_rows(events: DataFrame, day: str) -> DataFrame:
-    """Rows of the log loaded on UTC date ``day``."""
-    return events.where(F.to_date("loaded_at") == F.lit(day).cast("date"))
+    """Rows of the log loaded on UTC date ``day``.
+
+    A range on ``loaded_at`` rather than a date function of it, so the filter
+    reaches the Parquet scan: the log is stored in load order, and row groups
+    of other days are skipped by their statistics instead of being re-read for
+    every batch.
+    """
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    return events.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
 
 
 class EventTable:
