@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from graphmill.sources.stage import (
     fresh_folder,
     is_complete,
+    keep_partitioned,
     list_folders,
     remove_own_folder,
     save_stage,
@@ -196,7 +197,16 @@ def propagate_labels(adjacency: DataFrame, rounds: int | None = 5, stage_dir: st
     keep_rounds = stage_dir is not None
     stage_dir = stage_dir or fresh_folder(spark, "propagation")
     step = 1 if keep_rounds else max(1, rounds_per_stage)
-    routes = _propagation_edges(adjacency)
+    routes = keep_partitioned(_propagation_edges(adjacency), "src")
+    try:
+        return _run_rounds(spark, adjacency, routes, rounds, stage_dir, keep_rounds, step, resume, max_rounds)
+    finally:
+        routes.unpersist()
+
+
+def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: DataFrame, rounds: int | None,
+                stage_dir: str, keep_rounds: bool, step: int, resume: bool,
+                max_rounds: int) -> tuple[DataFrame, RoundLog]:
     start, labels = 0, None
     if resume:
         found = _last_complete_round(spark, stage_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmill.operators.components import ConvergenceError
-from graphmill.sources.stage import fresh_folder, remove_own_folder, save_stage
+from graphmill.sources.stage import fresh_folder, keep_partitioned, remove_own_folder, save_stage
 
 
 def hop_distances(edges: DataFrame, source: DataFrame, max_rounds: int = 100_000,
@@ -109,7 +109,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     selves = vertices.select(
         F.col("vid").alias("src"), F.col("vid").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own")
     )
-    links = save_stage(links.unionByName(selves), f"{stage_dir}/routes")
+    links = keep_partitioned(save_stage(links.unionByName(selves), f"{stage_dir}/routes"), "src")
+    try:
+        return _iterate_ranks(vertices, links, damping, tolerance, max_iterations, steps_per_stage, stage_dir)
+    finally:
+        links.unpersist()
+
+
+def _iterate_ranks(vertices: DataFrame, links: DataFrame, damping: float, tolerance: float,
+                   max_iterations: int, steps_per_stage: int, stage_dir: str) -> DataFrame:
+    spark = vertices.sparkSession
     n = vertices.count()
     if n == 0:
         return vertices.select("vid", F.lit(0.0).alias("rank"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -91,6 +92,20 @@ def save_stage(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_partitioned(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` and kept in memory (spilling to disk).
+
+    For the loop-invariant side of an iterative join: the state joined to it
+    each round arrives hash-partitioned on the same key from the previous
+    round's aggregation, so a round shuffles only the small per-vertex
+    messages, never the edge table again.  Lost blocks are rebuilt from the
+    (written) input, so this survives executor loss; call ``unpersist`` when
+    the loop ends.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def read_stage(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a stage table written by :func:`save_stage`."""
     reader = spark.read
