@@ -6,9 +6,11 @@ is restartable and never rewrites what an earlier merge committed:
 * The clean event table is one Parquet dataset partitioned by ``batch`` and
   ``attempt``.  A batch's partition holds the events first delivered in it:
   the batch's earliest delivery per event, minus events already stored.  The
-  lookup of stored events is restricted to the batch's ``event_id`` range,
-  which Parquet row-group statistics turn into skipped files, because each
-  partition is written sorted by ``event_id``.  An attempt counts once its
+  lookup of stored events reads only earlier batches whose ``event_id`` range
+  overlaps this batch's (all ranges come from one aggregate up front), and
+  within them only the overlapping ids, which Parquet row-group statistics
+  turn into skipped data because each partition is written sorted by
+  ``event_id``; so a day's merge costs the same however long the history.  An attempt counts once its
   commit marker exists; a batch with a committed attempt is never written again.
 * The out-degree table is a series of complete versions, one per batch: the
   previous version merged by ``vid`` with the counts of that batch's new events.
@@ -78,17 +80,29 @@ class EventTable:
                 if is_complete(spark, f"{folder}/{name}/{attempt}"):
                     self.committed.setdefault(day, attempt[len("attempt="):])
 
-    def read(self, before: str | None = None) -> DataFrame | None:
-        pairs = [(d, a) for d, a in self.committed.items() if before is None or d < before]
-        if not pairs:
+    def read(self, before: str | None = None, days: list[str] | None = None) -> DataFrame | None:
+        """Committed events, of batches before ``before`` and/or among ``days`` if given."""
+        chosen = [
+            d for d in sorted(self.committed)
+            if (before is None or d < before) and (days is None or d in days)
+        ]
+        if not chosen:
             return None
-        days = [d for d, _ in pairs]
-        attempts = [a for _, a in pairs]
-        table = self.spark.read.schema(EVENT_SCHEMA).parquet(self.folder)
-        return table.where(F.col("batch").isin(days) & F.col("attempt").isin(attempts))
-
-    def merge(self, batch: DataFrame, day: str, id_range: tuple[int, int] | None = None) -> DataFrame:
-        """Insert the events of ``batch`` that are not stored yet; returns the batch's new events."""
+        if days is None:
+            table = self.spark.read.schema(EVENT_SCHEMA).parquet(self.folder)
+            attempts = [self.committed[d] for d in chosen]
+            return table.where(F.col("batch").isin(chosen) & F.col("attempt").isin(attempts))
+        paths = [f"{self.folder}/batch={d}/attempt={self.committed[d]}" for d in chosen]
+        return self.spark.read.schema(EVENT_SCHEMA).option("basePath", self.folder).parquet(*paths)
+
+    def merge(self, batch: DataFrame, day: str, id_range: tuple[int, int] | None = None,
+              ranges: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+        """Insert the events of ``batch`` that are not stored yet; returns the batch's new events.
+
+        ``ranges`` maps load days to the ``event_id`` range of their rows; with
+        it, only earlier batches whose range overlaps this batch's are read to
+        find events already stored, so the lookup does not grow with history.
+        """
         if day not in self.committed:
             first = batch.groupBy("event_id").agg(
                 F.min_by("src", "loaded_at").alias("src"),
@@ -96,9 +110,15 @@ class EventTable:
                 F.min_by("event_time", "loaded_at").alias("event_time"),
                 F.min("loaded_at").alias("loaded_at"),
             )
-            stored = self.read(before=day)
+            lo, hi = id_range or batch.agg(F.min("event_id"), F.max("event_id")).first()
+            days = None
+            if ranges is not None and lo is not None:
+                days = [
+                    d for d in self.committed
+                    if d not in ranges or (ranges[d][0] <= hi and ranges[d][1] >= lo)
+                ]
+            stored = self.read(before=day, days=days)
             if stored is not None:
-                lo, hi = id_range or batch.agg(F.min("event_id"), F.max("event_id")).first()
                 if lo is not None:
                     seen = stored.where(F.col("event_id").between(lo, hi)).select("event_id")
                     first = first.join(seen, "event_id", "left_anti")
@@ -128,10 +148,11 @@ def dedupe_edge_events(spark: SparkSession, data_dir: str, table_dir: str | None
     events = edge_events(spark, data_dir)
     table = EventTable(spark, f"{table_dir}/events")
     done = merged_batches(spark, table_dir)
-    for day, id_range in load_batches(events).items():
+    ranges = load_batches(events)
+    for day, id_range in ranges.items():
         if day in done:
             continue
-        table.merge(batch_rows(events, day), day, id_range)
+        table.merge(batch_rows(events, day), day, id_range, ranges)
         _record(spark, table_dir, day)
     stored = table.read()
     if stored is None:
@@ -168,10 +189,11 @@ def incremental_out_degree(spark: SparkSession, data_dir: str, table_dir: str |
     table = EventTable(spark, f"{table_dir}/events")
     versions = _degree_versions(spark, f"{table_dir}/degrees")
     done = merged_batches(spark, table_dir)
-    for day, id_range in load_batches(events).items():
+    ranges = load_batches(events)
+    for day, id_range in ranges.items():
         if day in done:
             continue
-        new = table.merge(batch_rows(events, day), day, id_range)
+        new = table.merge(batch_rows(events, day), day, id_range, ranges)
         if day not in versions:
             earlier = [d for d in versions if d < day]
             previous = spark.read.schema(DEGREE_SCHEMA).parquet(versions[max(earlier)]) if earlier else None
