@@ -47,6 +47,37 @@ def distinct_out_degree(edges: DataFrame) -> DataFrame:
     )
 
 
+def vertex_degrees(edges: DataFrame) -> DataFrame:
+    """``(vid, out_degree, in_degree, out_neighbours)`` for every vertex on either end.
+
+    No join: repeated pairs are combined first, then each pair contributes one
+    row to each end and a single aggregation sums them, with map-side partial
+    sums, so a hub on either end is spread over all map tasks.
+    """
+    per_pair = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
+    zero = F.lit(0).cast("bigint")
+    ends = per_pair.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("src").alias("vid"), F.col("times").alias("o"), zero.alias("i"),
+                         F.lit(1).cast("bigint").alias("n")),
+                F.struct(F.col("dst").alias("vid"), zero.alias("o"), F.col("times").alias("i"),
+                         zero.alias("n")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return ends.groupBy("vid").agg(
+        F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"), F.sum("n").alias("out_neighbours")
+    )
+
+
+def list_degrees(adjacency_rows: DataFrame) -> DataFrame:
+    """``(vid, degree)``: entries listed per declared vertex over all its rows."""
+    return adjacency_rows.groupBy("vid").agg(
+        F.sum(F.size("adjacent")).cast("bigint").alias("degree")
+    )
+
+
 def undirected_degrees(edges: DataFrame) -> DataFrame:
     """``(vid, degree)`` in the simple undirected graph (no direction, repeats or loops)."""
     pairs = simple_undirected(edges)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphmill.operators import components as cc
-from graphmill.operators import validation
+from graphmill.operators import degree, validation
 from graphmill.operators.traversal import hop_distances
 from graphmill.plans.inputs import adjacency, output_folder
 from graphmill.sources.sinks import counts_lines, write_lines, write_parquet
 from graphmill.sources.tables import (
+    adjacency_rows,
     all_vertices,
     declared_vertices,
     listed_edges,
@@ -58,6 +59,18 @@ def _recursive(*parts: str) -> str:
     return body + "".join(", " + p for p in parts)
 
 
+def adjacency_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many declared vertices list each number of entries (the degree job on adjacency lists)."""
+    return degree.degree_distribution(degree.list_degrees(adjacency_rows(adjacency(spark, data_dir))))
+
+
+ADJACENCY_DEGREE_DISTRIBUTION_SQL = ADJACENCY_CTE + """
+SELECT degree, count(*) AS num_vertices FROM (
+  SELECT vid, sum(len(adjacent)) AS degree FROM clean GROUP BY vid) d
+GROUP BY degree
+"""
+
+
 def initial_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared vertex labelled with its own id."""
     return cc.initial_labels(adjacency(spark, data_dir))

@@ -57,6 +57,21 @@ FROM (SELECT src, count(*) AS degree FROM edges GROUP BY src) d GROUP BY degree
 """
 
 
+def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-degree, in-degree and distinct out-neighbours of every vertex on an edge."""
+    return degree.vertex_degrees(edges(spark, data_dir))
+
+
+VERTEX_DEGREES_SQL = EDGES_CTE + """
+, pairs AS (SELECT src, dst, count(*) AS times FROM edges GROUP BY src, dst)
+SELECT vid, sum(o) AS out_degree, sum(i) AS in_degree, sum(n) AS out_neighbours FROM (
+  SELECT src AS vid, times AS o, 0 AS i, 1 AS n FROM pairs
+  UNION ALL
+  SELECT dst AS vid, 0 AS o, times AS i, 0 AS n FROM pairs) t
+GROUP BY vid
+"""
+
+
 def in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-degree histogram."""
     return degree.degree_distribution(degree.in_degree(edges(spark, data_dir)))
