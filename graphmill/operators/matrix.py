@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 PRODUCTS_PER_TASK = 5_000_000
 # Most keys that are split; the key list is broadcast, so it must stay small.
 MAX_SPLIT_KEYS = 10_000
+# Most buckets a key is split into: bounds how often a row of the smaller side
+# is replicated (and the array exploded per row); beyond it buckets get larger.
+MAX_BUCKETS = 4_096
 
 
 def entries(matrix_entries: DataFrame, name: str) -> DataFrame:
@@ -72,7 +75,7 @@ def _salt(rows: DataFrame, split_keys: DataFrame, key: str, side: str, spread: l
 def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_spread: list[str], right_spread: list[str],
               products_per_task: int = PRODUCTS_PER_TASK,
-              max_split_keys: int = MAX_SPLIT_KEYS) -> DataFrame:
+              max_split_keys: int = MAX_SPLIT_KEYS, max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Inner equi-join ``left[left_key] == right[right_key]`` that splits high fan-out keys.
 
     ``*_spread`` name columns that vary within a key on each side and are used
@@ -90,6 +93,7 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
             F.least(
                 F.ceil(F.col("products") / F.lit(products_per_task)),
                 F.greatest("m_entries", "n_entries"),
+                F.lit(max_buckets),
             ).alias("_buckets"),
             F.when(F.col("m_entries") >= F.col("n_entries"), F.lit("l"))
             .otherwise(F.lit("r"))
