@@ -11,6 +11,7 @@ import datetime as dt
 import os
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphmill.operators import degree
@@ -73,14 +74,17 @@ def test_stream_dedupe_and_degrees_match_batch_and_survive_restart(spark, scratc
     assert len(ids) == len(set(ids)) == len({r[0] for b in batches for r in b})
 
 
-def test_stream_components_match_batch_union_find(spark, scratch_dir):
+@pytest.mark.parametrize("snapshot_every", [2, 10])
+def test_stream_components_match_batch_union_find(spark, scratch_dir, snapshot_every):
     batches = _day_batches()
     src = f"{scratch_dir}/in"
     _write_files(spark, src, batches)
     folder = f"{scratch_dir}/labels"
-    streams.components_stream(streams.event_stream(spark, f"{src}/*.parquet", 1), folder, f"{scratch_dir}/ck")
-    _, path = streams.latest_labels(spark, folder)
-    got = {r.vid: r.component for r in spark.read.parquet(path).collect()}
+    streams.components_stream(
+        streams.event_stream(spark, f"{src}/*.parquet", 1), folder, f"{scratch_dir}/ck",
+        snapshot_every=snapshot_every,
+    )
+    got = {r.vid: r.component for r in streams.current_labels(spark, folder).collect()}
     parent = {}
 
     def find(x):
