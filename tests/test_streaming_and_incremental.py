@@ -127,10 +127,15 @@ def test_incremental_degrees_match_batch_and_rerun_is_a_no_op(spark, scratch_dir
     data = f"{scratch_dir}/data"
     spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{data}/edge_events.parquet")
     table = f"{scratch_dir}/table"
-    first = {r.vid: r.degree for r in incremental.incremental_out_degree(spark, data, table).collect()}
-    assert first == _batch_degrees(spark, rows)
-    again = {r.vid: r.degree for r in incremental.incremental_out_degree(spark, data, table).collect()}
-    assert again == first
+    result = incremental.incremental_out_degree(spark, data, table)
+    first = {r.vid: (r.degree, r.last_event_time) for r in result.collect()}
+    events = spark.createDataFrame(rows, SCHEMA)
+    want = follow_edges(events, with_time=True).groupBy(F.col("src").alias("vid")).agg(
+        F.count(F.lit(1)).alias("degree"), F.max("event_time").alias("t")
+    )
+    assert first == {r.vid: (r.degree, r.t) for r in want.collect()}
+    again = incremental.incremental_out_degree(spark, data, table)
+    assert {r.vid: (r.degree, r.last_event_time) for r in again.collect()} == first
 
 
 def test_incremental_dedupe_keeps_each_event_once_with_its_first_delivery(spark, scratch_dir):
