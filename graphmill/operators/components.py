@@ -337,3 +337,18 @@ def adjacency_components(adjacency: DataFrame, stage_dir: str | None = None) ->
     return connected_components(
         listed_edges(adjacency), all_vertices(adjacency), stage_dir=stage_dir
     )
+
+
+def component_report(adjacency: DataFrame, rounds: int | None = None,
+                     stage_dir: str | None = None) -> DataFrame:
+    """``(component, size)`` for adjacency lists: the whole components program.
+
+    With ``rounds=None`` the labels are the true undirected components; with a
+    number, the labels after that many rounds of propagation (``rounds=5``
+    gives the classic five-round report, where long components split).
+    """
+    if rounds is None:
+        labels = adjacency_components(adjacency, stage_dir)
+    else:
+        labels = bounded_components(adjacency, rounds, stage_dir)
+    return component_sizes(labels)

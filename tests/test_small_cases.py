@@ -54,8 +54,8 @@ SAMPLE = "3,2,1 / 2,4,3 / 1,3,4,6 / 5,6 / 6,5,7,1 / 0,8,9 / 4,2,1 / 8,0 / 9,0 /
 )
 def test_components(spark, lines, five, converged):
     adj = text.strict_rows(_lines(spark, lines.split(" / ")), text.ADJACENCY)
-    assert _rows(cc.component_sizes(cc.bounded_components(adj, 5))) == five
-    assert _rows(cc.component_sizes(cc.adjacency_components(adj))) == converged
+    assert _rows(cc.component_report(adj, rounds=5)) == five
+    assert _rows(cc.component_report(adj)) == converged
 
 
 def test_sample_labels_per_round(spark):

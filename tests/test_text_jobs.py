@@ -83,3 +83,16 @@ def test_matrix_text_round_trip(spark, scratch_dir):
     assert parsed == want
     keys = [tuple(map(int, line.split("\t")[0].split(" "))) for line in _text(f"{scratch_dir}/out/text")]
     assert keys == sorted(keys)
+
+
+def test_command_line_runs_a_job_and_lists_jobs(spark, small_dir, scratch_dir, capsys):
+    from graphmill.__main__ import jobs, main
+    from graphmill.plans import edge_log
+
+    assert {"degree_distribution", "connected_components", "sparse_matmul", "stream_out_degree"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "degree_distribution" in capsys.readouterr().out
+    assert main(["degree_distribution", small_dir, f"{scratch_dir}/run"]) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/run/result").collect())
+    assert got == sorted(tuple(r) for r in edge_log.degree_distribution(spark, small_dir).collect())
+    assert os.path.isdir(f"{scratch_dir}/run/job/text")
