@@ -154,7 +154,9 @@ def _propagation_edges(adjacency: DataFrame) -> DataFrame:
 
 def _round(routes: DataFrame, labels: DataFrame, r: int) -> DataFrame:
     """Round ``r`` over ``(vid, component, changed_at)`` labels; ``changed_at`` is the last change."""
-    sent = routes.join(labels, routes["src"] == labels["vid"]).select(
+    # hash the per-vertex labels and stream the (partitioned, cached) routes:
+    # no shuffle and no sort of the edge table in any round
+    sent = routes.join(labels.hint("shuffle_hash"), routes["src"] == labels["vid"]).select(
         routes["dst"].alias("vid"), labels["component"], routes["own"], labels["changed_at"]
     )
     return sent.groupBy("vid").agg(

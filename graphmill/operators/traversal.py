@@ -58,7 +58,8 @@ def _rank_step(ranks: DataFrame, routes: DataFrame, damping: float, teleport: fl
     each destination and each vertex's previous value; several steps can then
     be chained lazily, and the join stays splittable on a hot source.
     """
-    sent = routes.join(ranks, routes["src"] == ranks["vid"]).select(
+    # hash the per-vertex ranks and stream the (partitioned, cached) routes
+    sent = routes.join(ranks.hint("shuffle_hash"), routes["src"] == ranks["vid"]).select(
         routes["dst"].alias("vid"),
         (routes["p"] * ranks["rank"]).alias("inflow"),
         F.when(routes["own"], ranks["rank"]).alias("old"),

@@ -103,7 +103,11 @@ def keep_partitioned(df: DataFrame, key: str) -> DataFrame:
     the loop ends.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache now: an adaptive plan reports its final partitioning only
+    # after it has run, and until then every join would shuffle the table again.
+    kept.count()
+    return kept
 
 
 def read_stage(spark: SparkSession, path: str, schema=None) -> DataFrame:

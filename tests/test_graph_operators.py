@@ -203,3 +203,29 @@ def test_approximate_distinct_vertices_is_close(spark):
     }
     for name, want in exact.items():
         assert abs(row[name] - want) / want < 0.02
+
+
+def test_propagation_rounds_do_not_reshuffle_the_routing_table(spark):
+    from pyspark.sql import functions as F
+
+    from graphmill.sources.stage import keep_partitioned
+
+    adj = spark.createDataFrame(_path_and_random_adjacency(), ADJ_SCHEMA)
+    routes = keep_partitioned(cc._propagation_edges(adj), "src")
+    labels = cc.initial_labels(adj).withColumn("changed_at", F.lit(0))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    # plan as for large inputs: no broadcast, no runtime re-planning
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        two = cc._round(routes, cc._round(routes, labels, 1), 2)
+        plan = two._jdf.queryExecution().executedPlan().toString()
+        assert {(r.vid, r.component) for r in two.collect()} == set(brute_rounds(_path_and_random_adjacency(), 2).items())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+        routes.unpersist()
+    planned = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ENSURE_REQUIREMENTS" in line]
+    # labels and messages are shuffled on vid; the routing table keeps its own partitioning
+    assert planned and all("(vid#" in line for line in planned), plan
+    assert "SortMergeJoin" not in plan, plan
