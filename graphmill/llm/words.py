@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes of text that are held in numpy arrays at a time.
 BLOCK_BYTES = 4 << 20
@@ -138,3 +140,13 @@ def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
     return row[new], value[new]
+
+
+def word_count(text: Column) -> Column:
+    """The number of words in a text; 0 for a null."""
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0, np.int64), *(Words(t).count for t in blocks(texts))]), pa.int64())
+
+    return count.asNondeterministic()(text)  # keeps the optimizer from computing it twice
