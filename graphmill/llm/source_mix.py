@@ -157,7 +157,7 @@ def take_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Data
     numbered = documents.select("doc_id", row, word_count(documents["text"]).alias("size")).withColumn(
         "nth", F.row_number().over(Window.partitionBy("doc_id").orderBy("size")))
     copies = F.element_at("each", F.col("nth"))["copies"].cast("int")
-    return numbered.join(mix, "doc_id").select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    return numbered.join(mix.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of"))).select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
