@@ -71,6 +71,21 @@ def per_text(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(mask, dtype=np.int64)])[offsets])
 
 
+def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``raw``, taken eight bytes at a time."""
+    padded = np.concatenate([raw, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(raw) + 1, "<u8", padded, strides=(1,))
+    length = end - start
+    value = mix(length.astype(np.uint64) + _STEP)
+    todo, at = np.arange(len(length)), 0
+    while len(todo):
+        left = np.minimum(length[todo] - at, 8)
+        value[todo] = mix((value[todo] ^ (eight[start[todo] + at] & _KEEP[left])) + _STEP)
+        at += 8
+        todo = todo[length[todo] > at]
+    return value
+
+
 class Words:
     """The words of several texts: ``start``, ``end`` in ``raw``, and ``row``, the text of each."""
 
@@ -95,18 +110,8 @@ class Words:
         self.row = np.repeat(np.arange(len(self.count)), self.count)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
-        padded = np.concatenate([self.raw, np.zeros(8, np.uint8)])
-        eight = np.ndarray(len(self.raw) + 1, "<u8", padded, strides=(1,))
-        length = self.end - self.start
-        value = mix(length.astype(np.uint64) + _STEP)
-        todo, at = np.arange(len(length)), 0
-        while len(todo):
-            left = np.minimum(length[todo] - at, 8)
-            value[todo] = mix((value[todo] ^ (eight[self.start[todo] + at] & _KEEP[left])) + _STEP)
-            at += 8
-            todo = todo[length[todo] > at]
-        return value
+        """A 64-bit hash of each word."""
+        return span_hashes(self.raw, self.start, self.end)
 
 
 def windows(words: Words, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
