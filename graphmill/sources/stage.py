@@ -12,6 +12,7 @@ machine-local folder is not visible to every executor.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -92,6 +93,16 @@ def save_stage(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the files of finished shuffles deleted now, before a step that writes large ones of its own.
+
+    Spark deletes them once the driver has collected the objects that stand for
+    them, which may otherwise take until long after the job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def keep_partitioned(df: DataFrame, key: str) -> DataFrame:
     """``df`` hash-partitioned on ``key`` and kept in memory (spilling to disk).
 
