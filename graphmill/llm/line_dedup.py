@@ -22,7 +22,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphmill.sources.stage import fresh_folder, save_stage
+from graphmill.sources.stage import fresh_folder, free_shuffles, save_stage
 from graphmill.sources.tables import read_table
 
 EDITS = 2
@@ -84,18 +84,17 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
     ``lines`` has ``line`` and ``id``, its hash; repeated lines count once.
     """
-    spark = lines.sparkSession
-    described = lines.select("id", _letter_counts(F.col("line")).alias("letters"), F.length("line").alias("size"), "line")
-
-    def keyed(keys: Column) -> DataFrame:
-        return described.select("id", "letters", "size", F.explode(keys).alias("key")).distinct()
-
-    index, probe = keyed(_segments(F.col("line"), edits)).alias("i"), keyed(_substrings(F.col("line"), edits)).alias("p")
-    shorter = (F.col("i.size") < F.col("p.size")) | ((F.col("i.size") == F.col("p.size")) & (F.col("i.id") < F.col("p.id")))
+    spark, line = lines.sparkSession, F.col("line")
+    described = lines.select("id", F.struct(
+        _letter_counts(line).alias("letters"), _segments(line, edits).alias("index"), _substrings(line, edits).alias("probe"),
+    ).alias("d")).groupBy("id").agg(F.first("d").alias("d"))
+    keyed = lambda keys: described.select("id", "d.letters", F.explode(F.array_distinct(keys)).alias("key"))
+    i, p = keyed("d.index").alias("i"), keyed("d.probe").alias("p")
     close = _letters_differ(F.col("i.letters"), F.col("p.letters")) <= 2 * edits
     pairs = save_stage(
-        index.join(probe, (F.col("i.key") == F.col("p.key")) & shorter & close)
-        .select(F.col("i.id").alias("a"), F.col("p.id").alias("b")).distinct(), fresh_folder(spark, "line-pairs"))
+        i.join(p, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & close)
+        .select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), fresh_folder(spark, "line-pairs"))
+    free_shuffles(spark)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = save_stage(lines.join(wanted, "id", "semi").groupBy("id").agg(F.first("line").alias("line")),
                        fresh_folder(spark, "line-texts"))
