@@ -14,9 +14,9 @@ with its transpose.  Only the part that can matter is computed:
 A group of thousands of near copies would still meet in all pairs.  Such
 columns are first linked through single documents: each member is compared
 with one *pivot* of its columns, and pairs that already belong to one component
-need no further look.  When few pairs between components are left, or pivots
-find nothing new, all of those are computed, so no link between components is
-missed.
+need no further look.  When few pairs between components are left, or another
+pivot no longer halves them, all of those are computed, so no link between
+components is missed.
 """
 
 from __future__ import annotations
@@ -27,17 +27,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from graphmill.llm.words import Words, blocks, mix, shingle_sets
 from graphmill.operators.components import connected_components
-from graphmill.sources.stage import fresh_folder, save_stage
+from graphmill.sources.stage import fresh_folder, remove_own_folder, save_stage
 from graphmill.sources.tables import read_table
 
 WORDS = 5
 #: Shingles that are counted together before the frequent ones are passed on.
 COUNTED = 1 << 22
 #: A shingle is frequent from this part of all shingles on, so that there are at most as many.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 21
 #: Pairs between components, for each entry of the matrix, that are computed without further pivots.
 PAIRS_PER_ENTRY = 4
 
@@ -140,14 +141,21 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _entries(rows: DataFrame) -> DataFrame:
-    """``(column, id, size)`` of the matrix, without columns of one row and rows that share too few."""
+    """``(column, id, size, alone)`` of the matrix, without columns of one row and rows that share too few.
+
+    ``alone`` is the part of a row's columns that no other row entered.  A
+    column has no more entries than there are near copies of one text, each of
+    which spreads over a third of its shingles, so no column is a large part.
+    """
     spark = rows.sparkSession
-    entries = rows.select("id", "size", F.explode("columns").alias("column"))
-    shared = save_stage(entries.groupBy("column").agg(F.count("*").alias("n")).where("n > 1").select("column"),
-                        fresh_folder(spark, "shared-columns"))
-    met = save_stage(entries.join(shared, "column"), fresh_folder(spark, "shared-entries"))
-    enough = save_stage(met.groupBy("id", "size").agg(F.count("*").alias("n")).where("n >= 1 + size div 16").select("id"),
-                        fresh_folder(spark, "sharing-rows"))
+    entries = rows.select("id", F.explode("columns").alias("column"))
+    met = save_stage(entries.withColumn("n", F.count("*").over(Window.partitionBy("column"))).where("n > 1").select("column", "id"),
+                     fresh_folder(spark, "shared-columns"))
+    # a linked row may be a quarter smaller, and then enters fewer columns
+    enough = save_stage(
+        met.groupBy("id").agg(F.count("*").alias("shared")).join(
+            rows.select("id", "size", F.size("columns").alias("entered")), "id").where("shared >= 1 + 3 * size div 64")
+        .select("id", "size", (1 - F.col("shared") / F.col("entered")).alias("alone")), fresh_folder(spark, "sharing-rows"))
     return save_stage(met.join(enough, "id"), fresh_folder(spark, "entries"))
 
 
@@ -155,17 +163,19 @@ def _pivot_pairs(entries: DataFrame, turn: int) -> DataFrame:
     """For each row the pivot that it shares most columns with, if that is in another component.
 
     The pivot of a column is the row that comes first in an order that is the
-    same for all columns, so that near copies mostly agree on it.
+    same for all columns, so that near copies mostly agree on it.  At first
+    that is the row with the largest part of its columns in common with others:
+    the text that the copies were made from, if it is there.
     """
-    pivots = entries.groupBy("column").agg(F.min_by(
-        F.struct("id", "size", "component"), F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("pivot"))
+    order = F.struct(F.col("alone") if turn == 0 else F.xxhash64("id", F.lit(turn)), F.col("id"))
+    pivots = entries.groupBy("column").agg(F.min_by(F.struct("id", "size", "component"), order).alias("pivot"))
     met = entries.join(pivots, "column").where(
-        (F.col("component") != F.col("pivot.component")) & _sizes_fit(F.col("size"), F.col("pivot.size")))
+        (F.col("component") != F.col("pivot.component")) & _sizes_fit("size", "pivot.size"))
     return met.groupBy("id", F.col("pivot.id").alias("b")).agg(F.count("*").alias("n")).groupBy(
         F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
+def _sizes_fit(a: str, b: str) -> Column:
     return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
 
 
@@ -177,11 +187,13 @@ def _product_pairs(entries: DataFrame) -> DataFrame:
     """
     a, b = entries.alias("a"), entries.alias("b")
     pairs = a.join(b, (F.col("a.column") == F.col("b.column")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.component") != F.col("b.component")) & _sizes_fit(F.col("a.size"), F.col("b.size")))
-    counted = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.size").alias("m"),
-                            F.col("b.size").alias("n")).agg(F.count("*").alias("shared"))
-    rest = lambda size: F.expr(f"{size} - ({size} - (3 * {size} + 3) div 4 + 1 + {size} div 16)")
-    return counted.where(F.col("shared") + F.greatest(rest("m"), rest("n")) >= F.expr("(3 * (m + n) + 6) div 7"))
+                   & (F.col("a.component") != F.col("b.component")) & _sizes_fit("a.size", "b.size"))
+    counted = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("met"))
+    sizes = entries.select("id", "size").distinct()
+    of = lambda end, size: sizes.select(F.col("id").alias(end), F.col("size").alias(size))
+    rest = lambda size: F.expr(f"(3 * {size} + 3) div 4 - 1 - {size} div 16")
+    return counted.join(of("a", "m"), "a").join(of("b", "n"), "b").where(
+        F.col("met") + F.greatest(rest("m"), rest("n")) >= F.expr("(3 * (m + n) + 6) div 7"))
 
 
 def _components(entries: DataFrame, sets: DataFrame) -> DataFrame:
@@ -189,10 +201,10 @@ def _components(entries: DataFrame, sets: DataFrame) -> DataFrame:
     spark = entries.sparkSession
     links = None
     labels = spark.createDataFrame([], "vid bigint, component bigint")
-    turn, found = 0, 1
+    turn, before = 0, float("inf")
     while True:
-        tagged = entries.join(labels, F.col("id") == F.col("vid"), "left").select(
-            "column", "id", "size", F.coalesce("component", "id").alias("component"))
+        tagged = entries.withColumn("component", F.col("id")) if links is None else entries.join(
+            labels.withColumnRenamed("vid", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = tagged.groupBy("column", "component").agg(F.count("*").alias("n")).groupBy("column").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.count("*").alias("parts")).where("parts > 1")
         mixed = save_stage(mixed, fresh_folder(spark, "mixed-columns"))
@@ -200,16 +212,15 @@ def _components(entries: DataFrame, sets: DataFrame) -> DataFrame:
         if not pairs:
             return labels
         between = save_stage(tagged.join(mixed.select("column"), "column"), fresh_folder(spark, "mixed-entries"))
-        last = pairs <= PAIRS_PER_ENTRY * rows or not found
+        last = pairs <= PAIRS_PER_ENTRY * rows or pairs > before / 2
         new = save_stage(_verified(_product_pairs(between) if last else _pivot_pairs(between, turn), sets),
                          fresh_folder(spark, "links"))
-        found = new.count()
-        if found:
+        if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             labels = save_stage(connected_components(links), fresh_folder(spark, "linked"))
         if last:
             return labels
-        turn += 1
+        turn, before = turn + 1, pairs
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -222,15 +233,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     row without an id is in the component of its copies but makes no links.
     """
     spark, documents = documents.sparkSession, documents.select("doc_id", "text")
-    rows = save_stage(
+    folder = fresh_folder(spark, "incidence")
+    matrix = save_stage(
         documents.select("doc_id", _incidence(F.col("text"), frequent_shingles(documents)).alias("r")).select("doc_id", "r.*"),
-        fresh_folder(spark, "incidence"))
+        f"{folder}/matrix")
+    rows = save_stage(matrix.drop("columns"), f"{folder}/rows")
     classes = save_stage(
         rows.where("size > 0 and doc_id is not null").groupBy("size", "digest", "other").agg(F.min("doc_id").alias("id")),
         fresh_folder(spark, "equal-sets"))
-    firsts = rows.join(classes.select("id", F.col("digest").alias("of")), (F.col("doc_id") == F.col("id")) & (
+    firsts = matrix.join(classes.select("id", F.col("digest").alias("of")), (F.col("doc_id") == F.col("id")) & (
         F.col("digest") == F.col("of"))).select("id", "size", "columns").dropDuplicates(["id"])
     entries = _entries(firsts)
+    remove_own_folder(spark, f"{folder}/matrix")
     wanted = save_stage(entries.select("id").distinct(), fresh_folder(spark, "rows-to-verify"))
     sets = save_stage(
         documents.join(wanted, F.col("doc_id") == F.col("id"), "semi").dropDuplicates(["doc_id"])
@@ -245,11 +259,20 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` without near copies: of each component, the document with the smallest id."""
+    """The rows of ``documents`` without near copies: of each component, the document with the smallest id.
+
+    Of rows that repeat an id one stays.  Rows without an id all stay.
+    """
     spark = documents.sparkSession
     copies = save_stage(similar_documents(documents).where("component_id != doc_id").select(
         "doc_id").distinct(), fresh_folder(spark, "near-copies"))
-    return documents.join(copies, "doc_id", "anti")
+    kept = documents.join(copies, "doc_id", "anti")
+    repeated = save_stage(documents.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"),
+                          fresh_folder(spark, "repeated-ids"))
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "anti").unionByName(
+        kept.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"])).select(*documents.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
