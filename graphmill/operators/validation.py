@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphmill.sources.tables import adjacency_rows, declared_vertices, kept_events, listed_edges
+from graphmill.sources.tables import adjacency_rows, declared_vertices, kept_events, listed_edges, utc_day
 
 
 def one_way_pairs(adjacency: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def lateness_by_day(events: DataFrame) -> DataFrame:
     """Per UTC load date of each event's first delivery: volume, lateness and redelivery."""
     kept = kept_events(events)
     delay = F.unix_micros("loaded_at") - F.unix_micros("event_time")
-    return kept.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+    return kept.groupBy(utc_day("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(delay > F.lit(3600 * _MICROS_PER_SECOND), True)).alias("late_1h"),
         F.count(F.when(delay > F.lit(86400 * _MICROS_PER_SECOND), True)).alias("late_1d"),
@@ -96,7 +96,7 @@ def edge_log_summary(events: DataFrame) -> DataFrame:
         .scalar()
     )
     return kept.agg(
-        F.sum("deliveries").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("deliveries"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("dst").isNull(), True)).alias("null_dst"),
         F.count(F.when(F.col("dst").isNotNull(), True)).alias("edges"),

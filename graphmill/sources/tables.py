@@ -12,7 +12,7 @@ Two stored forms feed most jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar date of a timestamp column, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 # ---------------------------------------------------------------- edge events
 
 

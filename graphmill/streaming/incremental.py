@@ -27,18 +27,13 @@ from pyspark.sql import functions as F
 
 from graphmill.plans.inputs import edge_events, output_folder
 from graphmill.sources.stage import is_complete, list_files, list_folders, touch
+from graphmill.sources.tables import utc_day
 
 EVENT_SCHEMA = (
     "event_id bigint, src bigint, dst bigint, event_time timestamp, loaded_at timestamp, "
     "batch string, attempt string"
 )
 DEGREE_SCHEMA = "vid bigint, degree bigint, last_event_time timestamp"
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar date of a timestamp column, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def load_batches(events: DataFrame) -> dict[str, tuple[int, int]]:

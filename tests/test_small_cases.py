@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from graphmill.operators import validation
 from graphmill.operators import components as cc
 from graphmill.operators import degree
 from graphmill.operators import matrix as mx
@@ -93,3 +94,21 @@ def test_matrix_text_sink_writes_numeric_row_major_order(spark, scratch_dir):
     (part,) = glob.glob(os.path.join(scratch_dir, "out", "part-*"))
     with open(part) as f:
         assert f.read() == "-1 1\t9.0\n2 1\t6.0\n10 1\t3.0\n"
+
+
+def test_lateness_days_are_utc_in_any_session(spark):
+    """A load shortly after midnight UTC belongs to that day, also where it is still the evening before."""
+    events = spark.sql(
+        "SELECT 1L event_id, 2L src, 3L dst, timestamp_seconds(1777593600) event_time, timestamp_seconds(1777597200) loaded_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert str(validation.lateness_by_day(events).first().load_date) == "2026-05-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_an_empty_log_has_no_rows(spark):
+    schema = "event_id bigint, src bigint, dst bigint, event_time timestamp, loaded_at timestamp"
+    assert validation.edge_log_summary(spark.createDataFrame([], schema)).first().asDict() == dict.fromkeys(
+        ("rows", "events", "null_dst", "edges", "pairs", "vertices", "sources", "self_loops"), 0)

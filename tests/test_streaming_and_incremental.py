@@ -69,7 +69,7 @@ def test_stream_dedupe_and_degrees_match_batch_and_survive_restart(spark, scratc
     assert got == _batch_degrees(spark, [r for b in batches for r in b])
 
     streams.dedupe_stream(streams.event_stream(spark, f"{src}/*.parquet", 1), f"{out}/clean", f"{out}/ck2")
-    clean = spark.read.parquet(f"{out}/clean")
+    clean = streams.read_batches(spark, f"{out}/clean")
     ids = [r.event_id for r in clean.collect()]
     assert len(ids) == len(set(ids)) == len({r[0] for b in batches for r in b})
 
@@ -147,3 +147,24 @@ def test_incremental_dedupe_keeps_each_event_once_with_its_first_delivery(spark,
     cols = ["event_id", "src", "dst", "event_time", "loaded_at"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
     assert got.groupBy("event_id").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_the_earliest_delivery_counts_within_and_across_batches(spark, scratch_dir):
+    """Redeliveries here differ from the first delivery: a later one resolves ``dst``, or points elsewhere."""
+    late = dt.timedelta(minutes=30)
+    first = [_event(k, k % 3, None if k % 2 else k % 7, k * 3) for k in range(60)]
+    again = [(e, s, 9, t, at + late) for e, s, _, t, at in first]
+    batches = [again[:30] + first, again[20:] + [_event(70, 1, 2, 500)]]
+    _write_files(spark, f"{scratch_dir}/in", batches)
+    everything = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
+    stream = lambda: streams.event_stream(spark, f"{scratch_dir}/in/*.parquet", files_per_batch=1)
+
+    streams.dedupe_stream(stream(), f"{scratch_dir}/clean", f"{scratch_dir}/ck1")
+    columns = ["event_id", "src", "dst", "event_time"]
+    assert sorted(map(str, streams.read_batches(spark, f"{scratch_dir}/clean").select(columns).collect())) == sorted(
+        map(str, kept_events(everything).select(columns).collect()))
+    streams.out_degree_stream(stream(), f"{scratch_dir}/degrees", f"{scratch_dir}/ck2")
+    got = {r.vid: r.degree for r in streams.current_degrees(spark, f"{scratch_dir}/degrees").collect()}
+    assert got == _batch_degrees(spark, [r for b in batches for r in b])
+    streams.hourly_stream(stream(), f"{scratch_dir}/hours", f"{scratch_dir}/ck3")
+    assert sum(r.edges for r in streams.hourly_counts(spark, f"{scratch_dir}/hours").collect()) == sum(got.values())
