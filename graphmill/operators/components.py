@@ -184,10 +184,11 @@ def _last_complete_round(spark: SparkSession, stage_dir: str) -> tuple[int, str]
 
 
 def propagate_labels(adjacency: DataFrame, rounds: int | None = 5, stage_dir: str | None = None,
-                     resume: bool = False, max_rounds: int = 10_000,
-                     rounds_per_stage: int = 8) -> tuple[DataFrame, RoundLog]:
+                     resume: bool = False, rounds_per_stage: int = 8) -> tuple[DataFrame, RoundLog]:
     """Run minimum-label propagation for ``rounds`` rounds (``None``: to a fixed point).
 
+    Labels only ever fall, so a fixed point is always reached.
+
     With ``stage_dir`` every round's labels are written there as
     ``round-NNNN-<id>``; a folder counts only once its commit marker exists, and
     with ``resume=True`` the run continues from the last complete round found
@@ -201,14 +202,13 @@ def propagate_labels(adjacency: DataFrame, rounds: int | None = 5, stage_dir: st
     step = 1 if keep_rounds else max(1, rounds_per_stage)
     routes = keep_partitioned(_propagation_edges(adjacency), "src")
     try:
-        return _run_rounds(spark, adjacency, routes, rounds, stage_dir, keep_rounds, step, resume, max_rounds)
+        return _run_rounds(spark, adjacency, routes, rounds, stage_dir, keep_rounds, step, resume)
     finally:
         routes.unpersist()
 
 
 def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: DataFrame, rounds: int | None,
-                stage_dir: str, keep_rounds: bool, step: int, resume: bool,
-                max_rounds: int) -> tuple[DataFrame, RoundLog]:
+                stage_dir: str, keep_rounds: bool, step: int, resume: bool) -> tuple[DataFrame, RoundLog]:
     start, labels = 0, None
     if resume:
         found = _last_complete_round(spark, stage_dir)
@@ -222,12 +222,11 @@ def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: DataFrame, ro
         previous = None if keep_rounds else first
     else:
         previous = None
-    limit = rounds if rounds is not None else max_rounds
     r = start
     last_change = labels.agg(F.max("changed_at")).first()[0] or 0
     done = start > 0 and last_change < start
-    while r < limit and not done:
-        block_end = min(limit, r + step)
+    while not done and (rounds is None or r < rounds):
+        block_end = r + step if rounds is None else min(rounds, r + step)
         nxt = labels
         for k in range(r + 1, block_end + 1):
             nxt = _round(routes, nxt, k)
@@ -239,8 +238,6 @@ def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: DataFrame, ro
         previous = None if keep_rounds else path
         last_change = labels.agg(F.max("changed_at")).first()[0] or 0
         done = last_change < r
-    if rounds is None and not done:
-        raise ConvergenceError(f"label propagation did not settle within {max_rounds} rounds")
     return labels.select("vid", "component"), RoundLog(last_change, r)
 
 
@@ -258,10 +255,15 @@ def bounded_components(adjacency: DataFrame, rounds: int = 5, stage_dir: str | N
 # ---------------------------------------------------------------- true components
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every neighbour larger than ``u`` to the smallest vertex around ``u``."""
+def _large_star(edges: DataFrame, lows: str) -> DataFrame:
+    """Connect every neighbour larger than ``u`` to the smallest vertex around ``u``.
+
+    The smallest vertices are written to ``lows`` first: a join with an
+    aggregate on its own key would handle all edges of a hub in one task, while
+    one of two shuffled tables has its large partitions split.
+    """
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = save_stage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), lows)
     return (
         both.where(F.col("v") > F.col("u"))
         .join(low, "u")
@@ -270,9 +272,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect ``u`` and its smaller neighbours to the smallest of them (edges run large to small)."""
-    low = edges.groupBy("u").agg(F.min("v").alias("m"))
+def _small_star(edges: DataFrame, lows: str) -> DataFrame:
+    """Connect ``u`` and its smaller neighbours to the smallest of them (edges run large to small).
+
+    ``lows`` has the same purpose as in :func:`_large_star`.
+    """
+    low = save_stage(edges.groupBy("u").agg(F.min("v").alias("m")), lows)
     moved = (
         edges.join(low, "u")
         .where(F.col("v") != F.col("m"))
@@ -295,7 +300,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 200, stage_dir: str | None = None) -> DataFrame:
+                         stage_dir: str | None = None) -> DataFrame:
     """``(vid, component)``: undirected components labelled by their smallest vertex id.
 
     ``edges`` has ``src, dst`` in any direction; repeats and self-loops are
@@ -311,21 +316,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .distinct()
     )
-    current_path = f"{stage_dir}/start"
-    current = save_stage(e, current_path)
-    converged = False
-    for r in range(1, max_rounds + 1):
-        # one plan per round: the large-star result feeds the small-star step
-        # directly (Spark reuses its shuffle for both uses), one table is written
-        path = f"{stage_dir}/round-{r:03d}"
-        current = save_stage(_small_star(_large_star(current)), path)
-        remove_own_folder(spark, current_path)
-        current_path = path
-        if _is_star_forest(current):
-            converged = True
-            break
-    if not converged:
-        raise ConvergenceError(f"star contraction did not converge within {max_rounds} rounds")
+    step = 0
+    current = save_stage(e, f"{stage_dir}/0")
+    while not _is_star_forest(current):
+        for star in (_large_star, _small_star):
+            step += 1
+            current = save_stage(star(current, f"{stage_dir}/{step}-lows"), f"{stage_dir}/{step}")
+            remove_own_folder(spark, f"{stage_dir}/{step - 1}")
+            remove_own_folder(spark, f"{stage_dir}/{step}-lows")
     seeds = current.select(F.col("u").alias("vid"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("vid"), F.col("v").alias("component"))
     labelled = seeds.unionByName(roots).unionByName(

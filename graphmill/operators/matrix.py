@@ -11,9 +11,9 @@ input is small, which byte-based skew detection can miss.  The join here
 therefore measures the fan-out of every inner index first (a cheap
 aggregation of both inputs) and splits the heaviest keys: the larger side of
 a hot key is spread over several salt buckets and the smaller side is
-replicated to each bucket.  The list of split keys is capped, so what is
-broadcast has a fixed bound; keys beyond the cap take the ordinary join,
-which is still exact.
+replicated to each bucket.  What counts as hot follows from the total number
+of products, so that the list of split keys, which is broadcast, has a fixed
+bound at any size.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 # Join partial products a task should produce at most before a key is split.
 PRODUCTS_PER_TASK = 5_000_000
-# Most keys that are split; the key list is broadcast, so it must stay small.
-MAX_SPLIT_KEYS = 10_000
-# Most buckets a key is split into: bounds how often a row of the smaller side
-# is replicated (and the array exploded per row); beyond it buckets get larger.
-MAX_BUCKETS = 4_096
+# A key is split from this part of all products on.  At most so many keys can
+# reach it, and they have at most twice as many buckets together, so the list of
+# split keys can be broadcast whatever the size of the matrices.
+SPLIT_PARTS = 10_000
 
 
 def entries(matrix_entries: DataFrame, name: str) -> DataFrame:
@@ -74,8 +73,7 @@ def _salt(rows: DataFrame, split_keys: DataFrame, key: str, side: str, spread: l
 
 def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_spread: list[str], right_spread: list[str],
-              products_per_task: int = PRODUCTS_PER_TASK,
-              max_split_keys: int = MAX_SPLIT_KEYS, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+              products_per_task: int = PRODUCTS_PER_TASK, split_parts: int = SPLIT_PARTS) -> DataFrame:
     """Inner equi-join ``left[left_key] == right[right_key]`` that splits high fan-out keys.
 
     ``*_spread`` name columns that vary within a key on each side and are used
@@ -84,16 +82,15 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     exactly the plain inner join.
     """
     fan = inner_fanout(left, right, left_key, right_key)
+    total = fan.agg(F.sum(F.col("products").cast("double"))).first()[0] or 0.0
+    bucket_products = max(float(products_per_task), total / split_parts)
     split_keys = (
-        fan.where(F.col("products") > F.lit(products_per_task))
-        .orderBy(F.desc("products"))
-        .limit(max_split_keys)
+        fan.where(F.col("products") > F.lit(bucket_products))
         .select(
             F.col("k").alias("_k"),
             F.least(
-                F.ceil(F.col("products") / F.lit(products_per_task)),
+                F.ceil(F.col("products") / F.lit(bucket_products)),
                 F.greatest("m_entries", "n_entries"),
-                F.lit(max_buckets),
             ).alias("_buckets"),
             F.when(F.col("m_entries") >= F.col("n_entries"), F.lit("l"))
             .otherwise(F.lit("r"))

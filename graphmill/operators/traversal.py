@@ -14,7 +14,7 @@ from graphmill.operators.components import ConvergenceError
 from graphmill.sources.stage import fresh_folder, keep_partitioned, remove_own_folder, save_stage
 
 
-def hop_distances(edges: DataFrame, source: DataFrame, max_rounds: int = 100_000,
+def hop_distances(edges: DataFrame, source: DataFrame,
                   stage_dir: str | None = None) -> DataFrame:
     """``(vid, hops)``: fewest edges from the single vertex in ``source`` (``vid``).
 
@@ -31,9 +31,6 @@ def hop_distances(edges: DataFrame, source: DataFrame, max_rounds: int = 100_000
     d = 0
     while True:
         d += 1
-        if d > max_rounds:
-            adj.unpersist()
-            raise ConvergenceError(f"breadth-first search still growing after {max_rounds} rounds")
         reached = spark.read.parquet(stage_dir).select("vid")
         nxt = (
             frontier.join(adj, frontier["vid"] == adj["src"])

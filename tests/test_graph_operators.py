@@ -229,3 +229,24 @@ def test_propagation_rounds_do_not_reshuffle_the_routing_table(spark):
     # labels and messages are shuffled on vid; the routing table keeps its own partitioning
     assert planned and all("(vid#" in line for line in planned), plan
     assert "SortMergeJoin" not in plan, plan
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark, scratch_dir):
+    """With low thresholds, the join of star contraction splits the partition of a vertex that has most edges."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    edges = spark.range(60_000).selectExpr("if(id % 3 = 0, id + 10, id + 200000) AS u", "if(id % 3 = 0, id + 9, 1) AS v")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        stars = cc._large_star(edges.repartition(16), f"{scratch_dir}/lows")
+        assert stars.collect()
+        assert "skew=true" in stars._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -119,6 +119,6 @@ def test_factorization_predicts_held_out_cells_of_a_low_rank_matrix(spark):
 def test_skew_join_with_capped_buckets_stays_exact(spark):
     left = spark.createDataFrame([(0, x, 1.0) for x in range(50)] + [(1, 99, 2.0)], "k bigint, i bigint, a double")
     right = spark.createDataFrame([(0, y, 3.0) for y in range(40)] + [(2, 7, 1.0)], "k bigint, j bigint, b double")
-    split = matrix.skew_join(left, right, "k", "k", ["i"], ["j"], products_per_task=1, max_buckets=3)
+    split = matrix.skew_join(left, right, "k", "k", ["i"], ["j"], products_per_task=1, split_parts=3)
     cols = ["k", "i", "a", "j", "b"]
     assert sorted(split.select(cols).collect()) == sorted(left.join(right, "k").select(cols).collect())
