@@ -7,7 +7,7 @@ one cell in each of three parts.  Subtracting two sketches cancels what the
 versions share.  Cells that hold a single digest then give it away; taking it
 out of its other cells frees further ones, until the sketch is empty and the
 whole difference is known.  A sketch that is too small for the difference gets
-stuck, and both texts are sketched again with four times the cells.
+stuck, and both texts are sketched again with twice the cells.
 """
 
 from __future__ import annotations
@@ -52,10 +52,10 @@ def paragraph_digests(text: str) -> np.ndarray:
 def _change(cells: np.ndarray, digests: np.ndarray, times: np.ndarray | int) -> None:
     """Add each digest ``times`` times: rows of ``cells`` are counts, sums of digests and sums of checks."""
     size = np.uint64(cells.shape[1] // PARTS)
-    at = (mix(digests + _PART) % size + np.arange(PARTS, dtype=np.uint64)[:, None] * size).astype(np.int64).ravel()
+    at = (mix(digests + _PART) % size + np.arange(PARTS, dtype=np.uint64)[:, None] * size).astype(np.int64)
     times = np.broadcast_to(np.asarray(times, np.int64).astype(np.uint64), digests.shape)
     for row, value in enumerate((times, digests * times, mix(~digests) * times)):
-        np.add.at(cells[row], at, np.tile(value, PARTS))
+        np.add.at(cells[row], at, np.broadcast_to(value, at.shape))
 
 
 def sketch(digests: np.ndarray, size: int = CELLS) -> np.ndarray:
@@ -84,12 +84,15 @@ def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
 
 
 def difference(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The digests that only ``a`` and only ``b`` has, by sketches as large as it takes."""
+    """The digests that only ``a`` and only ``b`` has, by sketches as large as it takes.
+
+    The first ones mostly have room for texts that share nothing.
+    """
     size = CELLS
-    while size < abs(len(a) - len(b)):
-        size *= 4
+    while size < (len(a) + len(b)) * 1.5:
+        size *= 2
     while (found := peel(sketch(a, size) - sketch(b, size))) is None:
-        size *= 4
+        size *= 2
     return found
 
 

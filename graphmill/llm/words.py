@@ -23,13 +23,15 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _KEEP = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_29, _31, _32 = np.uint64(29), np.uint64(31), np.uint64(32)
+_FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (an invertible avalanche step)."""
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
+    x = (x ^ (x >> _31)) * _FIRST
+    x = (x ^ (x >> _29)) * _SECOND
+    return x ^ (x >> _32)
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
