@@ -2,6 +2,9 @@
 
     python -m graphmill --list
     python -m graphmill JOB DATA_DIR OUT_DIR
+    python -m graphmill degree_file EDGES OUT
+    python -m graphmill components_file ADJACENCY OUT WORK
+    python -m graphmill matmul_file M N OUT WORK
     spark-submit --py-files graphmill.zip graphmill/__main__.py JOB DATA_DIR OUT_DIR
 
 ``DATA_DIR`` holds the input tables as ``<name>.parquet``.  The job's result
@@ -36,7 +39,25 @@ def jobs() -> dict[str, Callable]:
     return dict(sorted(found.items()))
 
 
+def run_file_job(argv: list[str]) -> int:
+    """Run one of the programs that read and write text files, on the paths given."""
+    from pyspark.sql import SparkSession
+
+    from graphmill.plans import file_jobs
+
+    fn = getattr(file_jobs, argv[0])
+    names = list(inspect.signature(fn).parameters)[1:]
+    if len(argv) - 1 != len(names):
+        print(f"usage: graphmill {argv[0]} {' '.join(names).upper()}", file=sys.stderr)
+        return 2
+    fn(SparkSession.builder.appName(f"graphmill-{argv[0]}").getOrCreate(), *argv[1:])
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in ("degree_file", "components_file", "matmul_file"):
+        return run_file_job(argv)
     parser = argparse.ArgumentParser(prog="graphmill", description="Run one graphmill job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")

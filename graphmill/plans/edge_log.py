@@ -276,3 +276,18 @@ FROM k GROUP BY 1
 def follow_graph_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the connected components of the follow graph read as undirected."""
     return component_sizes(connected_components(edges(spark, data_dir)))
+
+
+COMMON_NEIGHBOURS_SQL = EDGES_CTE + """
+, out AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+pairs AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM out),
+shared AS (
+    SELECT a, b, count(*) AS shared FROM pairs
+    JOIN out x ON x.src = a AND x.dst <> b JOIN out y ON y.src = b AND y.dst = x.dst GROUP BY a, b)
+SELECT a, b, coalesce(shared, 0) AS shared FROM pairs LEFT JOIN shared USING (a, b)
+"""
+
+
+def common_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of linked vertices, how many third vertices both follow."""
+    return motifs.common_neighbours(edges(spark, data_dir))
