@@ -33,7 +33,7 @@ from graphmill.sources.stage import fresh_folder, save_stage
 from graphmill.sources.tables import read_table
 
 #: Words whose ids are sent to all tasks, at most.
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 19
 #: The fold copies the word at each merge; longer ones are merged by the tokenizer library.
 LONG_WORD = 200
 BUCKETS = 1 << 16
