@@ -68,12 +68,11 @@ def test_matches_dictionaries(spark, monkeypatch, most):
         n, known, total, base, score = want[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (n, known, total)
         assert r.base_score == pytest.approx(base)
-        if most > 1000:  # with room for all n-grams, but for the rounding of their probabilities
-            assert r.score == pytest.approx(score, rel=0.02, abs=0.05)
+        # The same with little room for common n-grams, but for the rounding of their probabilities.
+        assert r.score == pytest.approx(score, rel=0.02, abs=0.05)
         assert r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 5 == 1)
-    if most > 1000:
-        unseen = [r for r in got if r.held_out and r.n_tokens > 5]
-        assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
+    unseen = [r for r in got if r.held_out and r.n_tokens > 5]
+    assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
 
 
 def test_trie_lookups(tmp_path):
