@@ -26,7 +26,7 @@ from graphmill.sources.stage import fresh_folder, free_shuffles, save_stage
 from graphmill.sources.tables import read_table
 
 EDITS = 2
-#: Shorter lines are everyday phrases and are always kept.
+#: Shorter lines are everyday phrases: only exact repeats within one text go.
 MIN_CHARS = 20
 #: Letters whose counts are compared before a pair is verified.
 LETTERS = "eaintors"
@@ -42,6 +42,19 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def _short_repeats(documents: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id, version, at``: the lines too short to compare, but not blank, that stand earlier in the same text."""
+    short = lambda line: (F.length(line) < min_chars) & line.rlike(r"\S")
+    lines = F.filter(F.split("text", "\n"), short)
+    return (
+        documents.where(F.size(F.array_distinct(lines)) < F.size(lines))
+        .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .where(short(F.col("line")))
+        .groupBy("doc_id", "version", F.xxhash64("line").alias("id")).agg(F.collect_set("at").alias("places"))
+        .select("doc_id", "version", F.explode(F.array_except("places", F.array(F.array_min("places")))).alias("at"))
+    )
+
+
 def _letter_counts(line: Column) -> Column:
     """The count of each of ``LETTERS``, at most 255, in one byte each."""
     counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))), F.lit(255)).cast("bigint") for c in LETTERS]
@@ -108,7 +121,8 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MI
 
     Documents count in the order of their ids.  The first occurrence of a line
     stays unless a line within ``edits`` edits came before it; all later
-    occurrences go.
+    occurrences go.  Lines under ``min_chars`` go only where the same text has
+    them before, exactly; blank lines stay.
     """
     spark = documents.sparkSession
     lines = _lines(documents, min_chars)
@@ -119,8 +133,8 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MI
     later = near_lines(lines, edits).join(first_of("a"), "a").join(first_of("b"), "b").select(
         F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id")).distinct()
     known = save_stage(firsts.join(later.withColumn("near", F.lit(True)), "id", "left"), fresh_folder(spark, "line-verdicts"))
-    return places.join(known, "id").where(F.col("near") | (place != F.col("first"))).groupBy("doc_id", "version").agg(
-        F.collect_set("at").alias("repeats"))
+    repeats = places.join(known, "id").where(F.col("near") | (place != F.col("first"))).select("doc_id", "version", "at")
+    return repeats.unionAll(_short_repeats(documents, min_chars)).groupBy("doc_id", "version").agg(F.collect_set("at").alias("repeats"))
 
 
 def dedupe_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

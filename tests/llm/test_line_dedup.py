@@ -29,6 +29,8 @@ def plain(rows, edits, min_chars):
                 seen.append(line)
                 if repeated:
                     continue
+            elif line.strip() and line in kept:
+                continue
             kept.append(line)
         out[doc_id] = None if text is None else "\n".join(kept)
     return out
@@ -60,6 +62,12 @@ def test_repeated_rows_and_ids(spark):
     assert sorted(got) == [(1, line, 0), (1, line, 0), (2, other, 1), (3, "", 1), (3, "short", 0)]
 
 
+def test_short_lines_go_only_within_a_text(spark):
+    rows = [(1, "\n".join(["a short line", "", "other"] + ["a short line"] * 180 + ["", "a short lime"]), "", ""), (2, "a short line\nother", "", "")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in dedupe_lines(spark.createDataFrame(rows + rows[:1], DOCS)).collect()}
+    assert got == {1: ("a short line\n\nother\n\na short lime", 180), 2: ("a short line\nother", 0)}
+
+
 def test_rows_without_an_id_come_first(spark):
     rows = [(None, "the same long line of words", "", ""), (1, "the same long line of words", "", "")]
     got = {r.doc_id: r.text for r in dedupe_lines(spark.createDataFrame(rows, DOCS)).collect()}
