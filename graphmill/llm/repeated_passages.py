@@ -139,7 +139,7 @@ def _send(batch: pa.RecordBatch, shards: int, length: int) -> pa.RecordBatch:
             text = b"".join([raw[a:b] for a, b in zip(begin[part].tolist(), end[part].tolist())])
             out.append((shard[part[0]], found[part].tobytes(), text, known))
             known = b""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor().compress
     columns = list(zip(*out)) or [()] * len(_SENT)
     return pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(map(pack, c), pa.binary()) for c in columns[1:])], schema=_SENT)
 
@@ -217,7 +217,7 @@ def _cut(text: bytes, spans: list[dict] | None) -> tuple[bytes, list[dict]]:
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, text, kept, removed``: the bytes of each text that stay, and the spans that go.
+    """``doc_id, n_bytes, kept, removed``: size of each text, its bytes that stay, and the spans that go.
 
     A byte goes if a string of ``length`` bytes covers it that also begins
     earlier: in a document with a smaller ``doc_id``, or further ahead in the
@@ -230,20 +230,28 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spans = repeated_spans(documents, length).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
-    @F.arrow_udf("struct<kept: binary, removed: array<struct<start: int, stop: int>>>")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        done = [_cut((t or "").encode(), s) for t, s in zip(texts.to_pylist(), found.to_pylist())]
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor().compress
+        return pa.array([compress((t or "").encode()) for t in texts.to_pylist()], pa.binary())
+
+    @F.arrow_udf("struct<n_bytes: bigint, kept: binary, removed: array<struct<start: int, stop: int>>>")
+    def cut(packed: pa.Array, found: pa.Array) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = [unpack(t) for t in packed.to_pylist()]
+        kept, removed = zip(*map(_cut, texts, found.to_pylist())) if texts else ((), ())
         span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
-        return pa.StructArray.from_arrays([pa.array([k for k, _ in done], pa.binary()), pa.array([r for _, r in done], pa.list_(span))],
-                                          ["kept", "removed"])
+        return pa.StructArray.from_arrays([pa.array(map(len, texts), pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.list_(span))],
+                                          ["n_bytes", "kept", "removed"])
 
-    texts = _keyed(documents.select("doc_id", "text")).join(spans, ["id", "version"], "left")
-    return texts.select("doc_id", "text", cut.asNondeterministic()("text", "spans").alias("cut")).select("doc_id", "text", "cut.*")
+    # texts are shuffled for this join, so they travel compressed
+    texts = _keyed(documents.select("doc_id", "text")).select("doc_id", "id", "version", pack("text").alias("packed"))
+    return texts.join(spans, ["id", "version"], "left").select(
+        "doc_id", cut.asNondeterministic()("packed", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and digests of a data folder's documents without the passages that repeat earlier ones."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

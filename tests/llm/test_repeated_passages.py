@@ -70,10 +70,9 @@ def test_kept_bytes_equal_brute_force(spark, seed, monkeypatch):
     docs = spark.createDataFrame([(*r, "", "", 0) for r in rows], DOCS).repartition(4)
     got = rp.remove_repeats(docs).collect()
     want = plain(rows)
-    assert len(got) == len(rows)
-    for r in got:
-        assert (bytes(r.kept), len(r.removed)) == want[r.doc_id, r.text]
-        assert sum(s.stop - s.start for s in r.removed) + len(r.kept) == len((r.text or "").encode())
+    assert sorted((r.n_bytes, bytes(r.kept), len(r.removed), str(r.doc_id)) for r in got) == sorted(
+        (len((text or "").encode()), *want[doc_id, text], str(doc_id)) for doc_id, text in rows)
+    assert all(sum(s.stop - s.start for s in r.removed) + len(r.kept) == r.n_bytes for r in got)
 
 
 def test_empty_table(spark):
