@@ -10,7 +10,7 @@ all but the first are marked, and what they cover goes.
 A passage that occurs again as a whole enters the suffix array once, as its
 first occurrence: the strings of all others have an earlier equal.  Each task
 sets such repeats aside before anything is shuffled, so that a passage which
-stands in a third of all documents is sent once by each batch.
+stands in a third of all documents is sent once for every few thousand of them.
 """
 
 from __future__ import annotations
@@ -30,11 +30,13 @@ from graphmill.sources.tables import read_table
 #: Bytes of the shortest passage that is removed.
 LENGTH = 100
 #: Bytes of a gram; a passage is compared only if it shares one.
-GRAM = 32
+GRAM = 16
 #: Bytes of text for each shard.
 SHARD_BYTES = 2 << 20
 #: Bytes of text that are hashed at a time.
-HASHED_BYTES = 1 << 20
+HASHED_BYTES = 1 << 18
+#: Bytes of text whose passages are sent together.
+SENT_BYTES = 8 << 20
 #: In no UTF-8 text, so it ends a passage.
 END = b"\xff"
 
@@ -196,8 +198,10 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                yield _send(batch, shards, length)
+            at = 0
+            for texts in blocks(batch.column("text"), SENT_BYTES):
+                yield _send(batch.slice(at, len(texts)), shards, length)
+                at += len(texts)
 
     sent = texts.mapInArrow(send, "shard int, passages binary, text binary, known binary")
     return sent.groupBy("shard").applyInArrow(lambda table: _compare(table, length), "id bigint, version int, start int, stop int")

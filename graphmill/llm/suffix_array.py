@@ -36,13 +36,14 @@ def sorted_suffixes(raw: np.ndarray, length: int) -> np.ndarray:
 def prefix_borders(raw: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Whether each sorted suffix shares fewer than ``length`` bytes with the one before; True at both ends."""
     n = len(raw)
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
+    kind = np.int32 if n < 1 << 31 else np.int64
+    place = np.empty(n, kind)
+    place[order] = np.arange(n, dtype=kind)
     longer = place[order - 1]  # the suffix that is one byte of the transform longer
     first = raw[order]
     border = np.zeros(n + 1, bool)
     border[[0, n]] = True
-    at, interval, of = np.arange(n), np.zeros(n, np.int64), np.empty(n, np.int64)
+    at, interval, of = np.arange(n, dtype=kind), np.zeros(n, kind), np.empty(n, kind)
     for _ in range(length):
         at = longer[at]
         of[at] = interval
@@ -54,7 +55,7 @@ def prefix_borders(raw: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
         border[at[last[new]] + 1] = True
         size = np.diff(last, prepend=-1)
         at = at[np.repeat(new, size)]
-        interval = np.repeat(np.arange(new.sum()), size[new])
+        interval = np.repeat(np.arange(new.sum(), dtype=kind), size[new])
         if not len(at):
             break
     return border
