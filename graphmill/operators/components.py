@@ -21,8 +21,8 @@ stars centred on their minimum) and raises if a safety cap is reached, rather
 than returning partial labels.
 
 Edges are always kept as rows; neighbour lists are exploded on entry, so a hub
-vertex with millions of neighbours is just many rows, and joins on a hot
-vertex rely on Spark's adaptive skew-join splitting.
+vertex with millions of neighbours is just many rows.  Spark splits them in
+single joins, and :mod:`graphmill.operators.routing` in repeated ones.
 """
 
 from __future__ import annotations
@@ -34,13 +34,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphmill.operators.routing import Routes
 from graphmill.sources.stage import (
     fresh_folder,
     is_complete,
-    keep_partitioned,
     list_folders,
     remove_own_folder,
     save_stage,
+    stored,
 )
 from graphmill.sources.tables import (
     adjacency_rows,
@@ -81,6 +82,7 @@ def neighbour_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     ``edges`` has ``src, dst`` and optionally ``times`` (occurrences of the pair).
     """
     weight = F.col("times") if "times" in edges.columns else F.lit(1)
+    labels = stored(labels, "labels")
     sent = edges.join(labels, edges["src"] == labels["vid"]).select(
         edges["dst"].alias("vid"), labels["component"], weight.alias("w")
     )
@@ -89,6 +91,7 @@ def neighbour_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _merge_round(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """One synchronous round; adds ``changed`` (label lowered or vertex newly reached)."""
+    labels = stored(labels, "labels")
     sent = edges.join(labels, edges["src"] == labels["vid"]).select(
         edges["dst"].alias("vid"), labels["component"], F.lit(False).alias("own")
     )
@@ -137,7 +140,7 @@ def _propagation_edges(adjacency: DataFrame) -> DataFrame:
     Distinct listed pairs without self-loops, plus one ``own`` row ``(v, v)``
     for every vertex.  Joining it with the labels on ``src`` yields, in a
     single inner join that reads the labels once, both the messages and every
-    labelled vertex's own label; the join stays splittable on a hot ``src``.
+    labelled vertex's own label.
     """
     rows = adjacency_rows(adjacency)
     listed = (
@@ -152,13 +155,9 @@ def _propagation_edges(adjacency: DataFrame) -> DataFrame:
     return save_stage(listed.unionByName(selves), fresh_folder(adjacency.sparkSession, "routes"))
 
 
-def _round(routes: DataFrame, labels: DataFrame, r: int) -> DataFrame:
+def _round(routes: Routes, labels: DataFrame, r: int) -> DataFrame:
     """Round ``r`` over ``(vid, component, changed_at)`` labels; ``changed_at`` is the last change."""
-    # hash the per-vertex labels and stream the (partitioned, cached) routes:
-    # no shuffle and no sort of the edge table in any round
-    sent = routes.join(labels.hint("shuffle_hash"), routes["src"] == labels["vid"]).select(
-        routes["dst"].alias("vid"), labels["component"], routes["own"], labels["changed_at"]
-    )
+    sent = routes.deliver(labels).select(F.col("dst").alias("vid"), "component", "own", "changed_at")
     return sent.groupBy("vid").agg(
         F.min("component").alias("component"),
         F.min(F.when(F.col("own"), F.col("component"))).alias("_before"),
@@ -200,14 +199,11 @@ def propagate_labels(adjacency: DataFrame, rounds: int | None = 5, stage_dir: st
     keep_rounds = stage_dir is not None
     stage_dir = stage_dir or fresh_folder(spark, "propagation")
     step = 1 if keep_rounds else max(1, rounds_per_stage)
-    routes = keep_partitioned(_propagation_edges(adjacency), "src")
-    try:
+    with Routes(_propagation_edges(adjacency)) as routes:
         return _run_rounds(spark, adjacency, routes, rounds, stage_dir, keep_rounds, step, resume)
-    finally:
-        routes.unpersist()
 
 
-def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: DataFrame, rounds: int | None,
+def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: Routes, rounds: int | None,
                 stage_dir: str, keep_rounds: bool, step: int, resume: bool) -> tuple[DataFrame, RoundLog]:
     start, labels = 0, None
     if resume:

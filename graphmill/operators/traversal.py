@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmill.operators.components import ConvergenceError
-from graphmill.sources.stage import fresh_folder, keep_partitioned, remove_own_folder, save_stage
+from graphmill.operators.routing import Routes
+from graphmill.sources.stage import fresh_folder, remove_own_folder, save_stage, stored
 
 
 def hop_distances(edges: DataFrame, source: DataFrame,
@@ -47,19 +48,18 @@ def hop_distances(edges: DataFrame, source: DataFrame,
     return spark.read.parquet(stage_dir).select("vid", F.col("hops").cast("bigint"))
 
 
-def _rank_step(ranks: DataFrame, routes: DataFrame, damping: float, teleport: float) -> DataFrame:
+def _rank_step(ranks: DataFrame, routes: Routes, damping: float, teleport: float) -> DataFrame:
     """One Jacobi step ``y <- teleport + damping * P y`` reading ``ranks`` exactly once.
 
     ``routes`` holds every out-link ``(src, dst, p)`` plus an ``own`` row per
     vertex, so a single inner join on ``src`` yields both the shares sent to
     each destination and each vertex's previous value; several steps can then
-    be chained lazily, and the join stays splittable on a hot source.
+    be chained lazily.
     """
-    # hash the per-vertex ranks and stream the (partitioned, cached) routes
-    sent = routes.join(ranks.hint("shuffle_hash"), routes["src"] == ranks["vid"]).select(
-        routes["dst"].alias("vid"),
-        (routes["p"] * ranks["rank"]).alias("inflow"),
-        F.when(routes["own"], ranks["rank"]).alias("old"),
+    sent = routes.deliver(ranks).select(
+        F.col("dst").alias("vid"),
+        (F.col("p") * F.col("rank")).alias("inflow"),
+        F.when(F.col("own"), F.col("rank")).alias("old"),
     )
     return (
         sent.groupBy("vid")
@@ -95,7 +95,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     spark = edges.sparkSession
     stage_dir = stage_dir or fresh_folder(spark, "pagerank")
     weights = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-    out_w = weights.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    out_w = stored(weights.groupBy("src").agg(F.sum("weight").alias("out_weight")), "out-weights")
     vertices = save_stage(
         edges.select(F.explode(F.array("src", "dst")).alias("vid")).distinct(),
         f"{stage_dir}/vertices",
@@ -107,14 +107,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     selves = vertices.select(
         F.col("vid").alias("src"), F.col("vid").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own")
     )
-    links = keep_partitioned(save_stage(links.unionByName(selves), f"{stage_dir}/routes"), "src")
-    try:
-        return _iterate_ranks(vertices, links, damping, tolerance, max_iterations, steps_per_stage, stage_dir)
-    finally:
-        links.unpersist()
+    with Routes(save_stage(links.unionByName(selves), f"{stage_dir}/routes")) as routes:
+        return _iterate_ranks(vertices, routes, damping, tolerance, max_iterations, steps_per_stage, stage_dir)
 
 
-def _iterate_ranks(vertices: DataFrame, links: DataFrame, damping: float, tolerance: float,
+def _iterate_ranks(vertices: DataFrame, routes: Routes, damping: float, tolerance: float,
                    max_iterations: int, steps_per_stage: int, stage_dir: str) -> DataFrame:
     spark = vertices.sparkSession
     n = vertices.count()
@@ -127,7 +124,7 @@ def _iterate_ranks(vertices: DataFrame, links: DataFrame, damping: float, tolera
         block = min(steps_per_stage, max_iterations - done_steps)
         y = ranks
         for _ in range(block):
-            y = _rank_step(y.select("vid", "rank"), links, damping, teleport)
+            y = _rank_step(y.select("vid", "rank"), routes, damping, teleport)
         done_steps += block
         path = f"{stage_dir}/step-{done_steps:06d}"
         staged = save_stage(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphmill.sources.stage import stored
 from graphmill.sources.tables import adjacency_rows, declared_vertices, kept_events, listed_edges, utc_day
 
 
@@ -29,7 +30,7 @@ def one_way_pairs(adjacency: DataFrame) -> DataFrame:
             F.when(F.col("_fwd"), F.col("b")).otherwise(F.col("a")).alias("dst"),
         )
     )
-    declared = declared_vertices(adjacency).select(F.col("vid").alias("dst"), F.lit(True).alias("_d"))
+    declared = stored(declared_vertices(adjacency), "declared").select(F.col("vid").alias("dst"), F.lit(True).alias("_d"))
     return one_way.join(declared, "dst", "left").select(
         "src", "dst", F.coalesce("_d", F.lit(False)).alias("dst_declared")
     )
@@ -37,13 +38,9 @@ def one_way_pairs(adjacency: DataFrame) -> DataFrame:
 
 def undeclared_neighbours(adjacency: DataFrame) -> DataFrame:
     """``(vid, listed_by)``: listed ids with no row of their own, and how many vertices list them."""
-    pairs = listed_edges(adjacency).select("src", "dst").distinct()
-    declared = declared_vertices(adjacency).select(F.col("vid").alias("dst"))
-    return (
-        pairs.join(declared, "dst", "left_anti")
-        .groupBy(F.col("dst").alias("vid"))
-        .agg(F.count(F.lit(1)).alias("listed_by"))
-    )
+    # counted before the join, so that an id which most vertices list is one row there
+    listed = listed_edges(adjacency).distinct().groupBy(F.col("dst").alias("vid")).agg(F.count(F.lit(1)).alias("listed_by"))
+    return listed.join(declared_vertices(adjacency), "vid", "left_anti")
 
 
 def repeated_vertex_rows(adjacency: DataFrame) -> DataFrame:

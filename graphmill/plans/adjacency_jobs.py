@@ -15,6 +15,7 @@ from graphmill.operators import degree, validation
 from graphmill.operators.traversal import hop_distances
 from graphmill.plans.inputs import adjacency, output_folder
 from graphmill.sources.sinks import counts_lines, write_lines, write_parquet
+from graphmill.sources.stage import stored
 from graphmill.sources.tables import (
     adjacency_rows,
     all_vertices,
@@ -215,7 +216,7 @@ WHERE rank <= 10
 def component_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices, undirected edges and one-way listed pairs of each true component."""
     adj = adjacency(spark, data_dir)
-    labels = cc.adjacency_components(adj)
+    labels = stored(cc.adjacency_components(adj), "components")
     pairs = listed_edges(adj).where(F.col("src") != F.col("dst")).distinct()
     keyed = pairs.groupBy(F.least("src", "dst").alias("vid"), F.greatest("src", "dst").alias("_v")).agg(
         F.count(F.lit(1)).alias("_dirs")

@@ -93,6 +93,16 @@ def save_stage(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a stage table of its own and read back.
+
+    For one row per key that is joined to many: Spark splits the partition of a
+    hot key only if both sides of the join are shuffled for it, which an
+    aggregate on the same key is not.
+    """
+    return save_stage(df, fresh_folder(df.sparkSession, name))
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Have the files of finished shuffles deleted now, before a step that writes large ones of its own.
 
@@ -103,8 +113,8 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def keep_partitioned(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` and kept in memory (spilling to disk).
+def keep_partitioned(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` and kept in memory (spilling to disk).
 
     For the loop-invariant side of an iterative join: the state joined to it
     each round arrives hash-partitioned on the same key from the previous
@@ -114,7 +124,7 @@ def keep_partitioned(df: DataFrame, key: str) -> DataFrame:
     the loop ends.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     # Fill the cache now: an adaptive plan reports its final partitioning only
     # after it has run, and until then every join would shuffle the table again.
     kept.count()

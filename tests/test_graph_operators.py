@@ -7,9 +7,11 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from graphmill.operators import components as cc
-from graphmill.operators import degree, motifs, sketches, traversal
+from graphmill.operators import degree, motifs, sketches, traversal, validation
+from graphmill.operators.routing import Routes
 from graphmill.sources.tables import adjacency_rows
 
 ADJ_SCHEMA = "vid bigint, adjacent array<bigint>"
@@ -206,12 +208,8 @@ def test_approximate_distinct_vertices_is_close(spark):
 
 
 def test_propagation_rounds_do_not_reshuffle_the_routing_table(spark):
-    from pyspark.sql import functions as F
-
-    from graphmill.sources.stage import keep_partitioned
-
     adj = spark.createDataFrame(_path_and_random_adjacency(), ADJ_SCHEMA)
-    routes = keep_partitioned(cc._propagation_edges(adj), "src")
+    routes = Routes(cc._propagation_edges(adj))
     labels = cc.initial_labels(adj).withColumn("changed_at", F.lit(0))
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     # plan as for large inputs: no broadcast, no runtime re-planning
@@ -224,29 +222,78 @@ def test_propagation_rounds_do_not_reshuffle_the_routing_table(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-        routes.unpersist()
+        routes.table.unpersist()
     planned = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ENSURE_REQUIREMENTS" in line]
     # labels and messages are shuffled on vid; the routing table keeps its own partitioning
     assert planned and all("(vid#" in line for line in planned), plan
     assert "SortMergeJoin" not in plan, plan
 
 
-def test_edges_of_a_hub_are_split_over_tasks(spark, scratch_dir):
-    """With low thresholds, the join of star contraction splits the partition of a vertex that has most edges."""
+@pytest.fixture()
+def low_skew_limits(spark):
+    """Spark splits partitions from a few kilobytes on, as it does from many megabytes on by default."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     before = {k: spark.conf.get(k) for k in settings}
-    edges = spark.range(60_000).selectExpr("if(id % 3 = 0, id + 10, id + 200000) AS u", "if(id % 3 = 0, id + 9, 1) AS v")
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        stars = cc._large_star(edges.repartition(16), f"{scratch_dir}/lows")
-        assert stars.collect()
-        assert "skew=true" in stars._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _star_and_ring(spark):
+    """``(src, dst)``: two thirds of the edges belong to vertex 1, the others form a ring that it follows."""
+    target = "CASE id % 3 WHEN 0 THEN (id + 3) % 60000 + 10 WHEN 1 THEN id + 9 ELSE id + 200000 END"
+    return spark.range(60_000).selectExpr("if(id % 3 = 0, id + 10, 1) AS src", f"{target} AS dst").repartition(16)
+
+
+def _lists(edges):
+    return edges.selectExpr("src AS vid", "array(dst) AS adjacent")
+
+
+def _reversed(edges):
+    return edges.selectExpr("dst AS src", "src AS dst")
+
+
+HUB_JOINS = {
+    "star contraction": lambda e, d: cc._large_star(e.selectExpr("src AS u", "dst AS v"), f"{d}/lows"),
+    "neighbour labels": lambda e, d: cc.neighbour_labels(e, cc.initial_labels(_lists(e))),
+    "one propagation round": lambda e, d: cc.propagate_min_label(e, cc.initial_labels(_lists(e))),
+    "degree orientation": lambda e, d: motifs.oriented_simple_edges(e),
+    "common neighbours": lambda e, d: motifs.common_neighbours(e),
+    "one-way pairs": lambda e, d: validation.one_way_pairs(_lists(_reversed(e))),
+}
+
+
+@pytest.mark.parametrize("name", HUB_JOINS)
+def test_edges_of_a_hub_are_split_over_tasks(spark, scratch_dir, low_skew_limits, name):
+    result = HUB_JOINS[name](_star_and_ring(spark), scratch_dir)
+    assert result.collect()
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_routes_deal_out_the_edges_of_a_hub(spark):
+    edges = _star_and_ring(spark)
+    state = edges.selectExpr("src AS vid", "src * 2 AS value").distinct()
+    with Routes(edges, hub_edges=1000) as routes:
+        rows = [r.n for r in routes.table.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+        assert max(rows) < 3 * 60_000 / 8
+        got = routes.deliver(state)
+        assert got.count() == 60_000 and got.where("value = src * 2").exceptAll(got).isEmpty()
+        assert got.select("src", "dst").exceptAll(edges).isEmpty()
+
+
+def test_splitting_hubs_changes_no_result(spark, monkeypatch):
+    rows = _path_and_random_adjacency() + [(400, list(range(200, 260)))]
+    adj = spark.createDataFrame(rows, ADJ_SCHEMA)
+    edges = spark.createDataFrame([(v, w) for v, ws in rows for w in ws], "src bigint, dst bigint")
+    whole = {r.vid: r.rank for r in traversal.pagerank(edges).collect()}
+    monkeypatch.setattr(Routes.__init__, "__defaults__", (2,))
+    assert {r.vid: r.component for r in cc.bounded_components(adj, 5).collect()} == brute_rounds(rows, 5)
+    assert {r.vid: r.rank for r in traversal.pagerank(edges).collect()} == pytest.approx(whole, rel=1e-3)
