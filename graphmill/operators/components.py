@@ -200,10 +200,23 @@ def propagate_labels(adjacency: DataFrame, rounds: int | None = 5, stage_dir: st
     stage_dir = stage_dir or fresh_folder(spark, "propagation")
     step = 1 if keep_rounds else max(1, rounds_per_stage)
     with Routes(_propagation_edges(adjacency)) as routes:
-        return _run_rounds(spark, adjacency, routes, rounds, stage_dir, keep_rounds, step, resume)
+        return _run_rounds(spark, initial_labels(adjacency), routes, rounds, stage_dir, keep_rounds, step, resume)
 
 
-def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: Routes, rounds: int | None,
+def spread_minimum(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``(vid, component)``: the smallest label of ``start`` that reaches each vertex along ``edges``.
+
+    Vertices that no labelled vertex reaches have no row.
+    """
+    spark = edges.sparkSession
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("src")).unionByName(start.select(F.col("vid").alias("src"))).distinct()
+    selves = vertices.select("src", F.col("src").alias("dst"), F.lit(True).alias("own"))
+    routes = save_stage(edges.select("src", "dst", F.lit(False).alias("own")).unionByName(selves), fresh_folder(spark, "routes"))
+    with Routes(routes) as kept:
+        return _run_rounds(spark, start, kept, None, fresh_folder(spark, "spread"), False, 4, False)[0]
+
+
+def _run_rounds(spark: SparkSession, first_labels: DataFrame, routes: Routes, rounds: int | None,
                 stage_dir: str, keep_rounds: bool, step: int, resume: bool) -> tuple[DataFrame, RoundLog]:
     start, labels = 0, None
     if resume:
@@ -212,7 +225,7 @@ def _run_rounds(spark: SparkSession, adjacency: DataFrame, routes: Routes, round
             start, path = found
             labels = spark.read.parquet(path)
     if labels is None:
-        labels = initial_labels(adjacency).withColumn("changed_at", F.lit(0))
+        labels = first_labels.select("vid", "component", F.lit(0).alias("changed_at"))
         first = f"{stage_dir}/round-0000-{_tag()}"
         labels = save_stage(labels, first)
         previous = None if keep_rounds else first
