@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphmill.sources.stage import stored
 from graphmill.sources.tables import simple_undirected
 
 
@@ -85,6 +86,19 @@ def undirected_degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("vid").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def neighbour_degrees(edges: DataFrame) -> DataFrame:
+    """``(degree, num_vertices, mean_neighbour_degree)`` in the simple undirected graph.
+
+    A neighbour counts once for each vertex of that degree that it is linked to.
+    """
+    pairs = stored(simple_undirected(edges), "pairs")
+    ends = pairs.select("u", "v").unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    degrees = stored(ends.groupBy("v").agg(F.count(F.lit(1)).alias("degree")), "degrees")
+    around = ends.join(degrees, "v").groupBy("u").agg(F.count(F.lit(1)).alias("degree"), F.sum("degree").alias("sum"))
+    return around.groupBy("degree").agg(
+        F.count(F.lit(1)).alias("num_vertices"), (F.sum("sum") / F.sum("degree")).alias("mean_neighbour_degree"))
+
+
 def degree_ccdf(degrees: DataFrame) -> DataFrame:
     """``(degree, at_least, share)``: vertices with at least each occurring degree.
 

@@ -78,16 +78,36 @@ def write_counts_text(df: DataFrame, path: str, key: str, count: str,
     return numbered
 
 
+def shortest_decimal(value: Column) -> Column:
+    """A double as the shortest decimal that reads back to the same double.
+
+    The form is Spark's: ``1.0E7`` style from 10^7 up and below 10^-3, and
+    ``NaN``, ``Infinity``, ``-Infinity``.  Before Java 19 some doubles are cast
+    to text with a digit too many; so the digits are rounded to ever more
+    places until the result reads back.
+    """
+    text = value.cast("string")
+    digits = F.substring_index(text, "E", 1)
+    power = F.substring(text, F.length(digits) + 1, F.length(text))
+    exact = digits.try_cast("decimal(38,20)")
+
+    def rounded(places: int) -> Column:
+        shorter = F.round(exact, places)
+        written = F.concat(shorter.cast("string"), power)
+        fits = (written.try_cast("double") == value) & ((power == "") | (F.abs(shorter) < 10))
+        return F.when(fits, written)
+
+    return F.coalesce(F.when(value == 0, text), *(rounded(k) for k in range(1, 17)), text)
+
+
 def matrix_lines(matrix: DataFrame, stage_path: str | None = None) -> DataFrame:
     """``(line_no, line)`` with line ``i j<TAB>value`` in row-major order.
 
-    Values use Spark's double-to-string form: the shortest decimal that reads
-    back to the same double, ``1.0E7`` style from 10^7 up and below 10^-3, and
-    ``NaN``, ``Infinity``, ``-Infinity``.
+    Values are written by :func:`shortest_decimal`.
     """
     line = F.concat(
         F.col("i").cast("string"), F.lit(" "), F.col("j").cast("string"),
-        F.lit("\t"), F.col("value").cast("string"),
+        F.lit("\t"), shortest_decimal(F.col("value")),
     )
     return number_lines(matrix, ["i", "j"], line, stage_path)
 

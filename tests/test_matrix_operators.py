@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import struct
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphmill.operators import factorization, matrix
+from graphmill.operators import factorization, matrix, spectrum
+from graphmill.sources import sinks
 
 SCHEMA = "i bigint, j bigint, value double"
 
@@ -122,3 +124,33 @@ def test_skew_join_with_capped_buckets_stays_exact(spark):
     split = matrix.skew_join(left, right, "k", "k", ["i"], ["j"], products_per_task=1, split_parts=3)
     cols = ["k", "i", "a", "j", "b"]
     assert sorted(split.select(cols).collect()) == sorted(left.join(right, "k").select(cols).collect())
+
+
+def test_doubles_are_written_with_the_fewest_digits(spark):
+    rnd = random.Random(8)
+    values = [struct.unpack("<d", rnd.randbytes(8))[0] for _ in range(3000)]
+    values += [x * 10.0**k for x in (3.125, -1.1, 2.0, 9.999999999999999, 0.1 + 0.2) for k in range(-9, 24)]
+    values = [v for v in values if math.isfinite(v) and abs(v) > 1e-300] + [0.0, -0.0, float("inf"), -float("inf")]
+    text = [r.text for r in spark.createDataFrame([(v,) for v in values], "value double").select(
+        sinks.shortest_decimal(F.col("value")).alias("text")).collect()]
+    assert text[-4:] == ["0.0", "-0.0", "Infinity", "-Infinity"]
+    digits = lambda t: t.lower().split("e")[0].replace(".", "").replace("-", "").strip("0")
+    for v, t in zip(values[:-4], text):
+        assert float(t) == v and len(digits(t)) == len(digits(repr(v))), (v, t)
+    assert spark.sql("SELECT 3.125e21D AS v").select(sinks.shortest_decimal(F.col("v"))).first()[0] == "3.125E21"
+
+
+@pytest.mark.parametrize("seed,shape", [(1, (30, 20)), (2, (1, 40)), (3, (25, 25))])
+def test_dominant_eigenvalue(spark, seed, shape):
+    rng = np.random.default_rng(seed)
+    dense = rng.normal(size=shape) * (rng.random(shape) < 0.4)
+    if seed == 3:  # the two largest eigenvalues differ by 1 %
+        u, _ = np.linalg.qr(rng.normal(size=shape))
+        dense = u * np.sqrt(np.append([100.0, 99.0], rng.random(23) * 50))
+    cells = [(int(i) - 3, int(j), float(dense[i, j]) / 2) for i, j in zip(*np.nonzero(dense))] * 2
+    want = np.linalg.norm(dense, 2) ** 2
+    assert spectrum.dominant_eigenvalue(spark.createDataFrame(cells, SCHEMA)) == pytest.approx(want, rel=1e-3)
+
+
+def test_dominant_eigenvalue_without_cells(spark):
+    assert spectrum.dominant_eigenvalue(spark.createDataFrame([(1, 2, 3.0), (1, 2, -3.0)], SCHEMA)) == 0

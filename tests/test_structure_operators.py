@@ -8,8 +8,11 @@ import random
 import pytest
 
 from graphmill.operators.cores import core_numbers
+from graphmill.operators.distances import distance_summary
 from graphmill.operators.forest import first_links
 from graphmill.operators.strong import strong_components
+from graphmill.plans import follow_graph
+from graphmill.sources import text
 
 EDGES = "src bigint, dst bigint"
 
@@ -87,6 +90,43 @@ def test_first_links_equal_joining_in_order(spark, size):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def exact_distances(pairs):
+    near = {v: set() for p in pairs for v in p}
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    found = []
+    for v in near:
+        seen, ring, hops = {v}, {v}, 0
+        while ring := {w for u in ring for w in near[u]} - seen:
+            hops += 1
+            seen |= ring
+            found += [hops] * len(ring)
+    return found
+
+
+@pytest.mark.parametrize("sources,within", [(1024, 1e-9), (128, 0.05)])
+def test_distances(spark, sources, within):
+    pairs = small_graph(6, 600, 900)
+    found = sorted(exact_distances(pairs))
+    share = lambda h: sum(d <= h for d in found) / len(found)
+    h = next(h for h in range(99) if share(h) >= 0.9)
+    got = distance_summary(spark.createDataFrame(pairs, EDGES), sources).first()
+    assert got.mean_distance == pytest.approx(sum(found) / len(found), rel=within)
+    assert got.effective_diameter == pytest.approx(h - 1 + (0.9 - share(h - 1)) / (share(h) - share(h - 1)), rel=within)
+
+
+def test_graph_as_matrix_text(spark, small_dir, scratch_dir):
+    cells = {(r.i, r.j): r.value for r in follow_graph.follow_graph_matrix(spark, small_dir, scratch_dir + "/out").collect()}
+    numbers = spark.read.parquet(f"{scratch_dir}/out/vertices").orderBy("index").collect()
+    assert [r["index"] for r in numbers] == list(range(len(numbers)))
+    assert [r.vid for r in numbers] == sorted(r.vid for r in numbers)
+    read = text.read_sparse_matrix(spark, f"{scratch_dir}/out/text")
+    assert {(r.i, r.j): r.value for r in read.collect()} == cells
+
+
 def test_empty_graphs(spark):
+    nothing = distance_summary(spark.createDataFrame([(4, 4)], EDGES)).first()
+    assert nothing.mean_distance is None and nothing.effective_diameter is None
     edges = spark.createDataFrame([], "event_id bigint, src bigint, dst bigint, event_time timestamp")
     assert core_numbers(edges).count() == strong_components(edges).count() == first_links(edges).count() == 0
