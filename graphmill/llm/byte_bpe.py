@@ -18,7 +18,10 @@ import base64
 import functools
 import json
 import os
+import re
+import sys
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ COMMON_WORDS = 1 << 19
 LONG_WORD = 200
 BUCKETS = 1 << 16
 NO_RANK = (1 << 31) - 1
+SINGLE_BYTES = {bytes([b]): b for b in range(256)}
 EDGE = "␀"  # stands before and after a word, and in no token
 
 
@@ -106,9 +110,38 @@ def common_words(documents: DataFrame, ranks: bytes, most: int = COMMON_WORDS) -
                       fresh_folder(spark, "common-words")).toArrow()
 
 
+def _ranges(characters: set[str]) -> str:
+    """The characters as ranges of a regular expression's set."""
+    codes = np.array(sorted(map(ord, characters)))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"\\U{run[0]:08X}-\\U{run[-1]:08X}" for run in runs)
+
+
 @functools.lru_cache(1)
-def _splitter():
-    return regex.compile(SPLIT_PATTERN)
+def _splitter() -> Callable[[str], list[str]]:
+    """A function that splits a text into words, with letters and numbers as the tokenizer library knows them.
+
+    Its version of Unicode may differ from that of Python's regular expressions,
+    so the library is asked for each class: it leaves out what does not match.
+    """
+    characters = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    pattern, differing = SPLIT_PATTERN, set()
+    for kind in (r"\p{L}", r"\p{N}"):
+        library = tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+        theirs, ours = set(bytes(library.encode_ordinary(characters)).decode()), set(regex.findall(kind, characters))
+        known = kind
+        if ours - theirs:
+            known = f"[{known}--[{_ranges(ours - theirs)}]]"
+        if theirs - ours:
+            known = f"[{known}||[{_ranges(theirs - ours)}]]"
+        pattern = pattern.replace(kind, known)
+        differing |= ours ^ theirs
+    plain, exact = regex.compile(SPLIT_PATTERN).findall, regex.compile(pattern, regex.V1).findall
+    if not differing:
+        return plain
+    # few texts have characters from there on, and the exact pattern takes twice as long
+    special = re.compile(f"[{min(differing)}-\U0010FFFF]").search
+    return lambda text: exact(text) if special(text) else plain(text)
 
 
 @functools.lru_cache(1)
@@ -143,7 +176,7 @@ def encode_documents(documents: DataFrame, ranks: bytes, most: int = COMMON_WORD
     @F.arrow_udf("struct<ids array<int>, rare array<string>>")
     def look_up(texts: pa.Array) -> pa.Array:
         """Ids of common words, and -1 - k in the place of the text's k-th rare word."""
-        known, find, whole = _known(shared.value), _splitter().findall, _long_encoder(ranks)
+        known, find, whole = _known(shared.value), _splitter(), _long_encoder(ranks)
         parts = []
         for block in blocks(texts):
             rows, rare = [], []

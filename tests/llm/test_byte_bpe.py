@@ -35,9 +35,14 @@ def test_ids_are_those_of_the_library(spark, ranks, most):
         assert r.decoded.decode() == (r.text or "")
 
 
-def test_split_agrees_on_all_characters(ranks):
-    characters = "".join(f"{chr(c)}" for c in range(1, sys.maxunicode) if not 0xD800 <= c < 0xE000)
-    assert "".join(byte_bpe._splitter().findall(characters)) == characters
+@pytest.mark.parametrize("form", ["{}漢 ", "{}7\n"])
+def test_split_agrees_with_the_library_on_all_characters(ranks, form):
+    split, library, whole = byte_bpe._splitter(), token_counts._encoding(ranks), byte_bpe._long_encoder(ranks)
+    characters = [chr(c) for c in range(1, sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
+    for k in range(0, len(characters), 5000):
+        text = "".join(map(form.format, characters[k : k + 5000]))
+        assert [i for word in split(text) for i in whole.encode_ordinary(word)] == library.encode_ordinary(text)
+    assert split("\U00011DB6漢")[0] == "\U00011DB6"
 
 
 def test_empty_table(spark, ranks):
