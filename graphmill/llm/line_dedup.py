@@ -108,7 +108,8 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         i.join(p, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & close)
         .select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), fresh_folder(spark, "line-pairs"))
     free_shuffles(spark)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # stored, so that Spark knows its size: a small one is sent to the lines instead of shuffling them all
+    wanted = save_stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), fresh_folder(spark, "line-wanted"))
     texts = save_stage(lines.join(wanted, "id", "semi").groupBy("id").agg(F.first("line").alias("line")),
                        fresh_folder(spark, "line-texts"))
     of = lambda end: texts.select(F.col("id").alias(end), F.col("line").alias(f"line_{end}"))
@@ -144,10 +145,14 @@ def dedupe_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_
     repeated row loses the same lines as its first copy; different texts under
     one id count as different documents.
     """
-    repeats = repeated_lines(documents, edits, min_chars).select(F.col("doc_id").alias("of"), "version", "repeats")
-    lines = F.split("row.text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
-    text = F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
+    repeats = save_stage(repeated_lines(documents, edits, min_chars).select(F.col("doc_id").alias("of"), "version", "repeats"),
+                         fresh_folder(documents.sparkSession, "line-repeats"))
+
+    def without(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
+        return F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
+
+    text = F.get(F.transform(F.array(F.split("row.text", "\n")), without), F.lit(0))  # splits each text once
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"))
     joined = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("row.text") == F.col("version")), "left")
     columns = [F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(text).alias("text") if c == "text"

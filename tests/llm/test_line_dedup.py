@@ -74,5 +74,13 @@ def test_rows_without_an_id_come_first(spark):
     assert got == {None: "the same long line of words", 1: ""}
 
 
+def test_long_text(spark):
+    """Thirty thousand lines in one text; splitting it once for each of them would take minutes."""
+    lines = [f"{i * 7919 % 99991:05d} " * 5 for i in range(30_000)]
+    rows = [(1, "\n".join(lines + lines[:3]), "", "")]
+    got = dedupe_lines(spark.createDataFrame(rows, DOCS), 1).first()
+    assert got.removed_lines >= 3 and got.text.startswith(lines[0])
+
+
 def test_empty_table(spark):
     assert dedupe_lines(spark.createDataFrame([], DOCS)).count() == 0
