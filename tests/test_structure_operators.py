@@ -11,6 +11,7 @@ from graphmill.operators.cores import core_numbers
 from graphmill.operators.distances import distance_summary
 from graphmill.operators.forest import first_links
 from graphmill.operators.strong import strong_components
+from graphmill.operators.suggestions import joint_reach, recommendations
 from graphmill.plans import follow_graph
 from graphmill.sources import text
 
@@ -116,6 +117,24 @@ def test_distances(spark, sources, within):
     assert got.effective_diameter == pytest.approx(h - 1 + (0.9 - share(h - 1)) / (share(h) - share(h - 1)), rel=within)
 
 
+@pytest.mark.parametrize("size,picks", [((60, 300), 10), ((8, 12), 30)])
+def test_joint_reach_equals_picking_one_by_one(spark, size, picks):
+    pairs = small_graph(7, *size)
+    followers = {}
+    for a, b in pairs:
+        if a != b:
+            followers.setdefault(b, set()).add(a)
+    want, reached = [], set()
+    while len(want) < picks:
+        best = min(followers, key=lambda v: (-len(followers[v] - reached), v))
+        added = len(followers[best] - reached)
+        if not added:
+            break
+        reached |= followers[best]
+        want.append((len(want) + 1, best, len(followers[best]), added, len(reached)))
+    assert list(map(tuple, joint_reach(spark.createDataFrame(pairs, EDGES), picks).collect())) == want
+
+
 def test_graph_as_matrix_text(spark, small_dir, scratch_dir):
     cells = {(r.i, r.j): r.value for r in follow_graph.follow_graph_matrix(spark, small_dir, scratch_dir + "/out").collect()}
     numbers = spark.read.parquet(f"{scratch_dir}/out/vertices").orderBy("index").collect()
@@ -130,3 +149,4 @@ def test_empty_graphs(spark):
     assert nothing.mean_distance is None and nothing.effective_diameter is None
     edges = spark.createDataFrame([], "event_id bigint, src bigint, dst bigint, event_time timestamp")
     assert core_numbers(edges).count() == strong_components(edges).count() == first_links(edges).count() == 0
+    assert recommendations(edges).count() == joint_reach(edges).count() == 0
