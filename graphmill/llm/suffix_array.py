@@ -15,49 +15,63 @@ from __future__ import annotations
 import numpy as np
 
 
+def _eight_bytes(raw: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as numbers in the same order."""
+    return np.ndarray(len(raw), ">u8", np.concatenate([raw, np.zeros(8, np.uint8)]), strides=(1,)).astype(np.uint64)
+
+
 def sorted_suffixes(raw: np.ndarray, length: int) -> np.ndarray:
     """Where each suffix begins, in order of their first ``length`` bytes (8 at least)."""
-    n = len(raw)
-    eight = np.ndarray(n, ">u8", np.concatenate([raw, np.zeros(8, np.uint8)]), strides=(1,))
-    key, width = eight.astype(np.uint64), 8
+    n, width = len(raw), 8
+    key = _eight_bytes(raw)
+    order = np.argsort(key)
+    at, key = np.arange(n), key[order]  # places in the order that are not settled, and what they are sorted by
+    rank = np.zeros(n + length, np.int64)  # nothing follows the last suffix
     while True:
-        order = np.argsort(key)
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[at]] = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))] + 1
         if width >= length:
             return order
-        sorted_key = key[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.append(True, sorted_key[1:] != sorted_key[:-1]))
+        at = at[~(new & np.append(new[1:], True))]  # the others share their first bytes with no other suffix
+        if not len(at):
+            return order
         step = min(width, length - width)
-        key = rank * np.uint64(n + 1)
-        key[:-step] += rank[step:]
+        begin = order[at]
+        key = rank[begin] * (n + 1) + rank[begin + step]
+        sort = np.argsort(key)
+        order[at], key = begin[sort], key[sort]
         width += step
 
 
 def prefix_borders(raw: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Whether each sorted suffix shares fewer than ``length`` bytes with the one before; True at both ends."""
+    """Whether each sorted suffix shares fewer than ``length`` bytes (8 at least) with the one before; True at both ends."""
     n = len(raw)
     kind = np.int32 if n < 1 << 31 else np.int64
     place = np.empty(n, kind)
     place[order] = np.arange(n, dtype=kind)
     longer = place[order - 1]  # the suffix that is one byte of the transform longer
-    first = raw[order]
-    border = np.zeros(n + 1, bool)
-    border[[0, n]] = True
-    at, interval, of = np.arange(n, dtype=kind), np.zeros(n, kind), np.empty(n, kind)
-    for _ in range(length):
+    first, of = raw[order], np.empty(n, kind)
+    # prefixes of up to seven bytes can be read off; the search begins with the strings of eight
+    eight = _eight_bytes(raw)[order]
+    apart = eight[1:] ^ eight[:-1]
+    border = np.ones(n + 1, bool)
+    border[1:-1] = apart != 0
+    last = np.flatnonzero(border[1:])
+    new = np.append(apart[last[:-1]] < 256, False)  # seven bytes are shared at the end of the interval
+    at = np.arange(n, dtype=kind)
+    for _ in range(8, length):
+        size = np.diff(last, prepend=-1)
+        at = at[np.repeat(new, size)]
+        interval = np.repeat(np.arange(new.sum(), dtype=kind), size[new])
+        if not len(at):
+            break
         at = longer[at]
         of[at] = interval
         at = np.sort(at)
         interval, byte = of[at], first[at]
-        apart = (np.diff(at) != 1) | (interval[1:] != interval[:-1]) | (byte[1:] != byte[:-1])
-        last = np.append(np.flatnonzero(apart), len(at) - 1)
+        last = np.append(np.flatnonzero((np.diff(at) != 1) | (interval[1:] != interval[:-1]) | (byte[1:] != byte[:-1])), len(at) - 1)
         new = ~border[at[last] + 1]
         border[at[last[new]] + 1] = True
-        size = np.diff(last, prepend=-1)
-        at = at[np.repeat(new, size)]
-        interval = np.repeat(np.arange(new.sum(), dtype=kind), size[new])
-        if not len(at):
-            break
     return border
 
 
