@@ -15,14 +15,16 @@ from graphmill.operators.routing import Routes
 from graphmill.sources.stage import fresh_folder, remove_own_folder, save_stage, stored
 
 
-def hop_distances(edges: DataFrame, source: DataFrame,
-                  stage_dir: str | None = None) -> DataFrame:
+def hop_distances(edges: DataFrame, source: DataFrame, stage_dir: str | None = None,
+                  symmetric: bool = False) -> DataFrame:
     """``(vid, hops)``: fewest edges from the single vertex in ``source`` (``vid``).
 
     ``edges`` (``src, dst``) is followed in its stored direction; pass both
     directions for an undirected graph.  Each round expands the frontier by one
     hop, removes vertices already reached, and appends the new frontier as its
     own ``hops=d`` partition; the loop stops when a round reaches no new vertex.
+    With ``symmetric`` edges (each in both directions) a step leads at most one
+    hop back, so a round only looks at the last two frontiers.
     """
     spark = edges.sparkSession
     stage_dir = stage_dir or fresh_folder(spark, "hops")
@@ -32,7 +34,8 @@ def hop_distances(edges: DataFrame, source: DataFrame,
     d = 0
     while True:
         d += 1
-        reached = spark.read.parquet(stage_dir).select("vid")
+        known = [f"{stage_dir}/hops={h}" for h in range(max(0, d - 2), d)] if symmetric else [stage_dir]
+        reached = spark.read.parquet(*known).select("vid")
         nxt = (
             frontier.join(adj, frontier["vid"] == adj["src"])
             .select(F.col("dst").alias("vid"))

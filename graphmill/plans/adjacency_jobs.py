@@ -294,7 +294,7 @@ def hop_distance_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     e = listed_edges(adj).where(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return hop_distances(both, source)
+    return hop_distances(both, source, symmetric=True)
 
 
 def symmetrise_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from graphmill.operators import matrix as mx
 from graphmill.plans.inputs import matrices, matrix_entries, output_folder
 from graphmill.sources.sinks import matrix_lines, write_lines, write_parquet
+from graphmill.sources.stage import stored
 from graphmill.sources.tables import read_table
 
 # The two operands as SQL.
@@ -149,7 +150,7 @@ GROUP BY matrix
 def matrix_chain_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """(M x N) x N^T, feeding the first product's cells into the second."""
     m, n = matrices(spark, data_dir)
-    p = mx.sparse_matmul(m, n)
+    p = stored(mx.sparse_matmul(m, n), "first-product")  # the second product reads it several times
     r = mx.sparse_matmul(p, mx.transpose(n))
     return r.select("i", F.col("j").alias("l"), "value")
 

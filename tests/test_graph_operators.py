@@ -138,11 +138,13 @@ def test_adjacency_rows_drop_copies_nulls_and_keep_split_lists(spark):
     assert got == want
 
 
-def test_hop_distances_match_breadth_first_search(spark):
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_hop_distances_match_breadth_first_search(spark, symmetric):
     rnd = random.Random(3)
-    pairs = [(rnd.randrange(40), rnd.randrange(40)) for _ in range(90)]
+    pairs = [(rnd.randrange(40), rnd.randrange(40)) for _ in range(50 if symmetric else 90)]
+    pairs += [(b, a) for a, b in pairs] if symmetric else []
     edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
-    got = {r.vid: r.hops for r in traversal.hop_distances(edges, spark.createDataFrame([(0,)], "vid bigint")).collect()}
+    got = {r.vid: r.hops for r in traversal.hop_distances(edges, spark.createDataFrame([(0,)], "vid bigint"), symmetric=symmetric).collect()}
     out = defaultdict(set)
     for a, b in pairs:
         out[a].add(b)
