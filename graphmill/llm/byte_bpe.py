@@ -118,14 +118,14 @@ def _ranges(characters: set[str]) -> str:
 
 
 @functools.lru_cache(1)
-def _splitter() -> Callable[[str], list[str]]:
-    """A function that splits a text into words, with letters and numbers as the tokenizer library knows them.
+def exact_pattern() -> tuple[str, str]:
+    """The split pattern with letters and numbers as the tokenizer library knows them, and the first that differs.
 
     Its version of Unicode may differ from that of Python's regular expressions,
     so the library is asked for each class: it leaves out what does not match.
     """
     characters = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
-    pattern, differing = SPLIT_PATTERN, set()
+    pattern, differing = SPLIT_PATTERN, {chr(sys.maxunicode)}
     for kind in (r"\p{L}", r"\p{N}"):
         library = tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
         theirs, ours = set(bytes(library.encode_ordinary(characters)).decode()), set(regex.findall(kind, characters))
@@ -136,11 +136,15 @@ def _splitter() -> Callable[[str], list[str]]:
             known = f"[{known}||[{_ranges(theirs - ours)}]]"
         pattern = pattern.replace(kind, known)
         differing |= ours ^ theirs
-    plain, exact = regex.compile(SPLIT_PATTERN).findall, regex.compile(pattern, regex.V1).findall
-    if not differing:
-        return plain
+    return pattern, min(differing)
+
+
+@functools.lru_cache(1)
+def _splitter(pattern: str, first: str) -> Callable[[str], list[str]]:
+    """A function that splits a text into words, by what :func:`exact_pattern` found."""
     # few texts have characters from there on, and the exact pattern takes twice as long
-    special = re.compile(f"[{min(differing)}-\U0010FFFF]").search
+    plain, exact = regex.compile(SPLIT_PATTERN).findall, regex.compile(pattern, regex.V1).findall
+    special = re.compile(f"[{first}-\U0010FFFF]").search
     return lambda text: exact(text) if special(text) else plain(text)
 
 
@@ -171,12 +175,13 @@ def encode_documents(documents: DataFrame, ranks: bytes, most: int = COMMON_WORD
     """
     words = common_words(documents, ranks, most)
     shared = documents.sparkSession.sparkContext.broadcast(words)
+    pattern = exact_pattern()
     kind = pa.struct([("ids", pa.list_(pa.int32())), ("rare", pa.list_(pa.string()))])
 
     @F.arrow_udf("struct<ids array<int>, rare array<string>>")
     def look_up(texts: pa.Array) -> pa.Array:
         """Ids of common words, and -1 - k in the place of the text's k-th rare word."""
-        known, find, whole = _known(shared.value), _splitter(), _long_encoder(ranks)
+        known, find, whole = _known(shared.value), _splitter(*pattern), _long_encoder(ranks)
         parts = []
         for block in blocks(texts):
             rows, rare = [], []

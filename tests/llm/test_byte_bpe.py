@@ -37,7 +37,7 @@ def test_ids_are_those_of_the_library(spark, ranks, most):
 
 @pytest.mark.parametrize("form", ["{}漢 ", "{}7\n"])
 def test_split_agrees_with_the_library_on_all_characters(ranks, form):
-    split, library, whole = byte_bpe._splitter(), token_counts._encoding(ranks), byte_bpe._long_encoder(ranks)
+    split, library, whole = byte_bpe._splitter(*byte_bpe.exact_pattern()), token_counts._encoding(ranks), byte_bpe._long_encoder(ranks)
     characters = [chr(c) for c in range(1, sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
     for k in range(0, len(characters), 5000):
         text = "".join(map(form.format, characters[k : k + 5000]))
