@@ -147,14 +147,13 @@ def dedupe_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_
     """
     repeats = save_stage(repeated_lines(documents, edits, min_chars).select(F.col("doc_id").alias("of"), "version", "repeats"),
                          fresh_folder(documents.sparkSession, "line-repeats"))
-
-    def without(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
-        return F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
-
-    text = F.get(F.transform(F.array(F.split("row.text", "\n")), without), F.lit(0))  # splits each text once
+    lines = F.col("lines")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
+    text = F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"))
     joined = rows.join(repeats, F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("row.text") == F.col("version")), "left")
+    # a column of its own, as the text would be split again for each line otherwise
+    joined = joined.withColumn("lines", F.when(F.col("repeats").isNotNull(), F.split("row.text", "\n")))
     columns = [F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(text).alias("text") if c == "text"
                else F.col("row")[c].alias(c) for c in documents.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("repeats"), F.lit(0)).alias("removed_lines"))
