@@ -124,18 +124,22 @@ def exact_pattern() -> tuple[str, str]:
     Its version of Unicode may differ from that of Python's regular expressions,
     so the library is asked for each class: it leaves out what does not match.
     """
-    characters = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
     pattern, differing = SPLIT_PATTERN, {chr(sys.maxunicode)}
     for kind in (r"\p{L}", r"\p{N}"):
         library = tiktoken.Encoding("class", pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
-        theirs, ours = set(bytes(library.encode_ordinary(characters)).decode()), set(regex.findall(kind, characters))
+        only_ours, only_theirs = set(), set()
+        for first in range(0, sys.maxunicode + 1, 1 << 12):
+            characters = "".join(chr(c) for c in range(first, first + (1 << 12)) if not 0xD800 <= c < 0xE000)
+            theirs, ours = set(bytes(library.encode_ordinary(characters)).decode()), set(regex.findall(kind, characters))
+            only_ours |= ours - theirs
+            only_theirs |= theirs - ours
         known = kind
-        if ours - theirs:
-            known = f"[{known}--[{_ranges(ours - theirs)}]]"
-        if theirs - ours:
-            known = f"[{known}||[{_ranges(theirs - ours)}]]"
+        if only_ours:
+            known = f"[{known}--[{_ranges(only_ours)}]]"
+        if only_theirs:
+            known = f"[{known}||[{_ranges(only_theirs)}]]"
         pattern = pattern.replace(kind, known)
-        differing |= ours ^ theirs
+        differing |= only_ours | only_theirs
     return pattern, min(differing)
 
 
