@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from graphmill.llm import line_dedup
 from graphmill.llm.line_dedup import dedupe_lines
 
 DOCS = "doc_id bigint, text string, removed_lines string, size string"
@@ -43,8 +44,9 @@ def edited(rng, line, edits):
     return line
 
 
-@pytest.mark.parametrize("edits", [1, 2, 3])
-def test_matches_all_pairs(spark, edits):
+@pytest.mark.parametrize("edits, pairs_per_entry", [(1, 2), (2, 0), (2, 2), (3, 0)])
+def test_matches_all_pairs(spark, monkeypatch, edits, pairs_per_entry):
+    monkeypatch.setattr(line_dedup, "PAIRS_PER_ENTRY", pairs_per_entry)
     rng = random.Random(edits)
     base = ["".join(rng.choice("abcdé ") for _ in range(rng.randrange(8, 40))) for _ in range(25)]
     rows = [(i, "\n".join(edited(rng, rng.choice(base), rng.randrange(4)) for _ in range(rng.randrange(1, 6))), "x", "x") for i in range(60)]
