@@ -144,8 +144,9 @@ def near_earlier_lines(lines: DataFrame, firsts: DataFrame, edits: int = EDITS)
     met = save_stage(_meetings(lines, edits), fresh_folder(spark, "line-meetings"))
     free_shuffles(spark)
     wanted = save_stage(met.select("id").distinct(), fresh_folder(spark, "line-wanted"))
-    texts = save_stage(_maybe_among(lines, wanted).join(wanted, "id", "semi").groupBy("id").agg(F.first("line").alias("line")).join(firsts, "id"),
-                       fresh_folder(spark, "line-texts"))
+    # joined after grouping, as a semi join would be moved ahead of the filter and shuffle all lines
+    texts = save_stage(_maybe_among(lines, wanted).groupBy("id").agg(F.first("line").alias("line")).join(
+        wanted.join(firsts, "id"), "id"), fresh_folder(spark, "line-texts"))
     entries = save_stage(met.join(texts.select("id", "first", _letter_counts(F.col("line")).alias("letters")), "id").withColumn(
         "near", F.lit(False)), fresh_folder(spark, "line-entries"))
     close = lambda a, b: _letters_differ(f"{a}.letters", f"{b}.letters") <= 2 * edits
@@ -200,6 +201,7 @@ def dedupe_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = MIN_
     """
     repeats = save_stage(repeated_lines(documents, edits, min_chars).select(F.col("doc_id").alias("of"), "version", "repeats"),
                          fresh_folder(documents.sparkSession, "line-repeats"))
+    free_shuffles(documents.sparkSession)
     lines = F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
     text = F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
