@@ -7,9 +7,10 @@ import random
 
 import pytest
 
-from graphmill.operators.cores import core_numbers
+from graphmill.operators.cores import _lowered, core_numbers
 from graphmill.operators.distances import distance_summary
 from graphmill.operators.forest import first_links
+from graphmill.operators.routing import Routes
 from graphmill.operators.strong import strong_components
 from graphmill.operators.suggestions import joint_reach, recommendations
 from graphmill.plans import follow_graph
@@ -65,6 +66,15 @@ def test_cores_equal_peeling(spark, size):
     assert {r.vid: r.core for r in got} == peeled(pairs) and len(got) == len(peeled(pairs))
 
 
+def test_cores_look_again_only_next_to_values_that_fell(spark):
+    """On a ring of 20, one vertex fell from 2 to 1: its two neighbours follow, and no other is looked at."""
+    ring = [(k, (k + d) % 20) for k in range(20) for d in (1, 19)]
+    state = spark.createDataFrame([(k, 1 if k == 7 else 2, 2) for k in range(20)], "vid bigint, core bigint, before bigint")
+    with Routes(spark.createDataFrame(ring, EDGES)) as routes:
+        got = _lowered(state, routes).collect()
+    assert sorted((r.vid, r.lower) for r in got) == [(6, 1), (8, 1)]
+
+
 @pytest.mark.parametrize("size", [(60, 300), (80, 100), (5, 0)])
 def test_strong_components_are_mutually_reachable(spark, size):
     pairs = small_graph(2, *size)
