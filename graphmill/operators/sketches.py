@@ -3,7 +3,8 @@
 HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
 sketch (``percentile_approx``) are mergeable aggregates: each task builds a
 fixed-size sketch and only sketches are shuffled, so memory per group does not
-grow with the data.
+grow with the data.  With a group for each vertex, only vertices whose edges
+take more room than a sketch get one.
 """
 
 from __future__ import annotations
@@ -12,19 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmill.operators.degree import out_degree
+from graphmill.sources.stage import stored
 
 # Relative standard deviation of the distinct-count sketches.
 NEIGHBOUR_RSD = 0.01
 VERTEX_RSD = 0.004
+# Vertices with more edges than this get a sketch, which takes about the room of 1,600 ids.
+SKETCHED_EDGES = 2_000
 # Quantile sketch accuracy: rank error is about 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 20_000
 
 
-def approx_distinct_neighbours(edges: DataFrame, rsd: float = NEIGHBOUR_RSD) -> DataFrame:
-    """``(vid, neighbours)``: approximate distinct destinations per source."""
-    return edges.groupBy(F.col("src").alias("vid")).agg(
-        F.approx_count_distinct("dst", rsd).alias("neighbours")
-    )
+def approx_distinct_neighbours(edges: DataFrame, rsd: float = NEIGHBOUR_RSD,
+                               sketched_edges: int = SKETCHED_EDGES) -> DataFrame:
+    """``(vid, neighbours)``: approximate distinct destinations per source.
+
+    Sources with up to ``sketched_edges`` edges are counted exactly, so that
+    memory follows the number of edges and not that of vertices.
+    """
+    edges = stored(edges.select("src", "dst"), "edges")
+    large = stored(edges.groupBy("src").agg(F.count(F.lit(1)).alias("edges")).where(F.col("edges") > sketched_edges), "large")
+    marked = edges.join(large, "src", "left")
+    few = marked.where(F.col("edges").isNull()).select("src", "dst").distinct()
+    many = marked.where(F.col("edges").isNotNull())
+    return few.groupBy(F.col("src").alias("vid")).agg(F.count("dst").alias("neighbours")).unionByName(
+        many.groupBy(F.col("src").alias("vid")).agg(F.approx_count_distinct("dst", rsd).alias("neighbours")))
 
 
 def approx_distinct_vertices(edges: DataFrame, rsd: float = VERTEX_RSD) -> DataFrame:

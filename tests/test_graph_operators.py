@@ -195,6 +195,16 @@ def test_triangles_and_reciprocal_pairs(spark):
     assert recip == {(1, 2)}
 
 
+def test_only_large_sources_are_sketched(spark):
+    """Sources with few edges are counted exactly; only one with more gets a sketch."""
+    sizes = {v: 150 * v for v in range(1, 11)} | {99: 6000}
+    rows = [(v, d) for v, n in sizes.items() for d in range(n)]
+    edges = spark.createDataFrame(rows + rows[:500], "src bigint, dst bigint")
+    got = {r.vid: r.neighbours for r in sketches.approx_distinct_neighbours(edges).collect()}
+    assert abs(got.pop(99) - sizes.pop(99)) < 300
+    assert got == sizes
+
+
 def test_approximate_distinct_vertices_is_close(spark):
     rnd = random.Random(11)
     pairs = [(rnd.randrange(5000), rnd.randrange(5000)) for _ in range(20000)]
