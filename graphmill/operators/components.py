@@ -155,10 +155,19 @@ def _propagation_edges(adjacency: DataFrame) -> DataFrame:
     return save_stage(listed.unionByName(selves), fresh_folder(adjacency.sparkSession, "routes"))
 
 
+def _messages(routes: Routes, labels: DataFrame, r: int) -> DataFrame:
+    """``(vid, component, own, changed_at)`` of round ``r``: every own label, and those sent to neighbours.
+
+    Only labels that changed in the round before are sent: neighbours have
+    taken note of all others already, and their labels never rise.
+    """
+    return routes.deliver(labels).where(F.col("own") | (F.col("changed_at") == r - 1)).select(
+        F.col("dst").alias("vid"), "component", "own", "changed_at")
+
+
 def _round(routes: Routes, labels: DataFrame, r: int) -> DataFrame:
     """Round ``r`` over ``(vid, component, changed_at)`` labels; ``changed_at`` is the last change."""
-    sent = routes.deliver(labels).select(F.col("dst").alias("vid"), "component", "own", "changed_at")
-    return sent.groupBy("vid").agg(
+    return _messages(routes, labels, r).groupBy("vid").agg(
         F.min("component").alias("component"),
         F.min(F.when(F.col("own"), F.col("component"))).alias("_before"),
         F.max(F.when(F.col("own"), F.col("changed_at"))).alias("_prev"),

@@ -205,6 +205,16 @@ def test_only_large_sources_are_sketched(spark):
     assert got == sizes
 
 
+def test_rounds_send_only_labels_that_changed(spark):
+    """A label that stood in the round before isn't sent to neighbours again; every vertex keeps its own."""
+    edges = [(1, 2, False), (2, 3, False), (3, 4, False)] + [(v, v, True) for v in range(1, 5)]
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 1, 2), (4, 3, 2)], "vid bigint, component bigint, changed_at int")
+    with Routes(spark.createDataFrame(edges, "src bigint, dst bigint, own boolean")) as routes:
+        sent = cc._messages(routes, labels, 3).collect()
+    assert sorted((r.vid, r.component) for r in sent if not r.own) == [(4, 1)]
+    assert sorted(r.vid for r in sent if r.own) == [1, 2, 3, 4]
+
+
 def test_approximate_distinct_vertices_is_close(spark):
     rnd = random.Random(11)
     pairs = [(rnd.randrange(5000), rnd.randrange(5000)) for _ in range(20000)]
