@@ -1,15 +1,12 @@
 """Byte-level BPE encoding and decoding with the ranks of a public tokenizer.
 
 Encoding splits a text into words and merges each word's bytes pair by pair,
-always the pair with the lowest rank.  The merges are a fold over the word's
-bytes in Spark's higher-order functions, with the ranks as a literal map in
-the expression.  It runs once for each distinct word of the corpus that is
-common enough to be kept at hand, and those words' ids are sent to all tasks.
-Rarer words go through the same fold in the rows of the documents that hold
-them, so that the table of common words only saves time and every word is
-encoded whatever its size.
-
-Bytes are written as the characters U+0000 to U+00FF inside the fold.
+always the pair with the lowest rank.  Many words are merged at once, as rows
+of a matrix that loses one column with each merge.  Words are counted over the
+whole corpus first, and those that are common enough to be kept at hand are
+merged once and written to a table that all tasks read.  Rarer words are merged
+in the same way where they occur, once for each block of texts, so that the
+table of common words only saves time and every word is encoded.
 """
 
 from __future__ import annotations
@@ -20,11 +17,13 @@ import json
 import os
 import re
 import sys
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,14 +34,16 @@ from graphmill.llm.words import blocks
 from graphmill.sources.stage import fresh_folder, save_stage
 from graphmill.sources.tables import read_table
 
-#: Words whose ids are sent to all tasks, at most.
+#: Words whose ids all tasks keep at hand, at most.
 COMMON_WORDS = 1 << 19
-#: The fold copies the word at each merge; longer ones are merged by the tokenizer library.
+#: The matrix is copied at each merge; longer words are merged by the tokenizer library.
 LONG_WORD = 200
-BUCKETS = 1 << 16
+#: Words of up to so many bytes are rows of one matrix.
+WIDTHS = (*range(1, 13), 16, 24, 40, 80, LONG_WORD)
+#: Rows of one matrix, at most, so that it stays in the processor's cache.
+ROWS = 1 << 13
 NO_RANK = (1 << 31) - 1
 SINGLE_BYTES = {bytes([b]): b for b in range(256)}
-EDGE = "␀"  # stands before and after a word, and in no token
 
 
 @functools.lru_cache(1)
@@ -51,49 +52,88 @@ def parse_ranks(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(t): int(r) for t, r in (line.split() for line in ranks.splitlines() if line)}
 
 
-def rank_map(ranks: bytes) -> Column:
-    """The ranks as a literal: a map for each bucket, as a map is searched from its start."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for token, rank in parse_ranks(ranks).items():
-        key = token.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+class Merges:
+    """Which pairs of tokens form another token, by their ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.none = max(ranks.values()) + 1  # fills up short rows, and is part of no pair
+        pairs = {}
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                left, right = ranks.get(token[:k]), ranks.get(token[k:])
+                if left is not None and right is not None:
+                    pairs[left * (self.none + 1) + right] = rank
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(np.fromiter(pairs.values(), np.int32, len(pairs))[order], np.int32(NO_RANK))
+        self.of_bytes = self.rank(np.repeat(self.first, 256), np.tile(self.first, 256))
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair forms, or ``NO_RANK``."""
+        key = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.ranks[at], np.int32(NO_RANK))
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, 4 bytes each."""
+        out = [b""] * len(words)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        width = np.searchsorted(WIDTHS, size)
+        for w in np.unique(width):
+            of_width = np.flatnonzero(width == w)
+            for k in range(0, len(of_width), ROWS):
+                self._merge_rows(words, size, of_width[k : k + ROWS], WIDTHS[w], out)
+        return out
+
+    def _merge_rows(self, words: list[bytes], size: np.ndarray, rows: np.ndarray, n: int, out: list[bytes]) -> None:
+        """Put the ids of the words ``rows``, of up to ``n`` bytes each, into ``out``."""
+        raw = np.frombuffer(b"".join([words[i].ljust(n) for i in rows.tolist()]), np.uint8).reshape(len(rows), n)
+        at = np.arange(n)
+        parts = np.where(at < size[rows, None], self.first[raw], np.int32(self.none))
+        ranks = np.where(at[1:] < size[rows, None], self.of_bytes[raw[:, :-1] * np.int32(256) + raw[:, 1:]], np.int32(NO_RANK))
+        while len(rows):
+            each = np.arange(len(rows))
+            best = ranks.argmin(1) if n > 1 else each
+            token = ranks[each, best] if n > 1 else np.full(len(rows), NO_RANK)
+            done = token == NO_RANK
+            if done.any():
+                ids, ends = parts[done].astype("<i4").tobytes(), (parts[done] != self.none).sum(1)
+                for k, (i, end) in enumerate(zip(rows[done].tolist(), ends.tolist())):
+                    out[i] = ids[4 * n * k : 4 * (n * k + end)]
+                rows, parts, ranks, best, token = (x[~done] for x in (rows, parts, ranks, best, token))
+                each = np.arange(len(rows))
+            # each row loses the second token of its best pair, and that pair's rank
+            parts[each, best] = token
+            parts = parts[np.arange(n) != best[:, None] + 1].reshape(len(rows), n - 1)
+            ranks = ranks[np.arange(n - 1) != best[:, None]].reshape(len(rows), max(n - 2, 0))
+            n -= 1
+            before, after = np.flatnonzero(best > 0), np.flatnonzero(best < n - 1)
+            ranks[before, best[before] - 1] = self.rank(parts[before, best[before] - 1], token[before])
+            ranks[after, best[after]] = self.rank(token[after], parts[after, best[after] + 1])
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def merge_ranked_pairs(word: Column, table: Column) -> Column:
-    """The ids of one word: fold over its bytes, merging the first of the lowest-ranked pairs each time."""
-    def rank(token: Column) -> Column:
-        return F.coalesce(F.element_at(F.get(table, F.crc32(token.cast("binary")) % BUCKETS), token), F.lit(NO_RANK))
-
-    def merge(state: Column, _: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
+@functools.lru_cache(1)
+def _merges(ranks: bytes) -> Merges:
+    return Merges(parse_ranks(ranks))
 
-        def at(best: Column) -> Column:
-            merged = F.concat(F.get(parts, best), F.get(parts, best + 1))
-            return _let(merged, lambda token: F.struct(
-                F.concat(F.slice(parts, 1, best), F.array(token), F.slice(parts, best + 3, F.size(parts))).alias("parts"),
-                F.concat(F.slice(ranks, 1, best - 1),
-                         F.array(rank(F.concat(F.get(parts, best - 1), token)), rank(F.concat(token, F.get(parts, best + 2)))),
-                         F.slice(ranks, best + 3, F.size(ranks))).alias("ranks")))
 
-        return _let(F.array_min(ranks), lambda lowest: F.when(lowest == NO_RANK, state).otherwise(
-            _let((F.array_position(ranks, lowest) - 1).cast("int"), at)))
+def word_ids(words: Iterable[str], ranks: bytes) -> dict[str, bytes]:
+    """Each word with its ids, 4 bytes each."""
+    raw = {word: word.encode() for word in words}
+    short = [word for word, of in raw.items() if len(of) <= LONG_WORD]
+    ids = dict(zip(short, _merges(ranks).merge([raw[word] for word in short])))
+    for word in raw.keys() - ids.keys():
+        ids[word] = np.array(_long_encoder(ranks).encode_ordinary(word), "<i4").tobytes()
+    return ids
 
-    letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-    start = _let(F.concat(F.array(F.lit(EDGE)), letters, F.array(F.lit(EDGE))), lambda parts: F.struct(
-        parts.alias("parts"),
-        F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda p, i: rank(F.concat(p, F.get(parts, i + 1)))).alias("ranks")))
-    return F.aggregate(F.slice(letters, 2, F.octet_length(word)), start, merge,
-                       lambda state: F.transform(F.slice(state["parts"], 2, F.size(state["parts"]) - 2), rank))
 
+def common_words(documents: DataFrame, ranks: bytes, most: int = COMMON_WORDS) -> str:
+    """The folder of a table ``(word, ids)`` of the most common words, by a count over all documents.
 
-def common_words(documents: DataFrame, ranks: bytes, most: int = COMMON_WORDS) -> pa.Table:
-    """``(word, ids)`` of the most common words, ties cut off together, by a count over all documents."""
+    Equally common words are kept or left out together.
+    """
     spark = documents.sparkSession
     words = F.explode(F.regexp_extract_all("text", F.lit("(?U)" + SPLIT_PATTERN), F.lit(0)))
     counts = save_stage(documents.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n")),
@@ -103,11 +143,17 @@ def common_words(documents: DataFrame, ranks: bytes, most: int = COMMON_WORDS) -
         if fewer + words > most:
             break
         fewer, least = fewer + words, n
+
+    @F.arrow_udf("binary")
+    def ids(words: pa.Array) -> pa.Array:
+        words = words.to_pylist()
+        of = word_ids(words, ranks)
+        return pa.array([of[word] for word in words], pa.binary())
+
+    folder = fresh_folder(spark, "common-words")
     kept = counts.where((F.col("n") >= (least or 1 << 62)) & (F.octet_length("word") <= LONG_WORD)).select("word")
-    partitions = fewer // 20_000 + 1  # the rows are small but the fold takes long
-    ids = _let(rank_map(ranks), lambda table: merge_ranked_pairs(F.col("word"), table))
-    return save_stage(kept.repartition(partitions, "word").select("word", ids.alias("ids")),
-                      fresh_folder(spark, "common-words")).toArrow()
+    save_stage(kept.select("word", ids("word").alias("ids")), folder)
+    return folder
 
 
 def _ranges(characters: set[str]) -> str:
@@ -157,18 +203,12 @@ def _long_encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=parse_ranks(ranks), special_tokens={})
 
 
-_held: list = [None, None]
-
-
-def _known(table: pa.Table) -> dict[str, bytes]:
-    """The common words as a dictionary, made once in each Python process; ids are 4 bytes each."""
-    if _held[0] is not table:
-        ids = table.column("ids").combine_chunks()
-        raw = ids.flatten().to_numpy().astype("<i4").tobytes()
-        ends = 4 * np.append(0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False)))
-        words = zip(table.column("word").to_pylist(), ends[:-1].tolist(), ends[1:].tolist())
-        _held[:] = table, {word: raw[a:b] for word, a, b in words}
-    return _held[1]
+@functools.lru_cache(1)
+def _known(folder: str) -> dict[str, bytes]:
+    """The common words as a dictionary, read once in each Python process."""
+    store, path = pafs.FileSystem.from_uri(folder)
+    table = pq.read_table(path, filesystem=store)
+    return dict(zip(table.column("word").to_pylist(), table.column("ids").to_pylist()))
 
 
 def encode_documents(documents: DataFrame, ranks: bytes, most: int = COMMON_WORDS) -> DataFrame:
@@ -177,42 +217,22 @@ def encode_documents(documents: DataFrame, ranks: bytes, most: int = COMMON_WORD
     All rows and columns stay, but for a column ``ids`` that was there before.
     A null or empty text has no tokens.
     """
-    words = common_words(documents, ranks, most)
-    shared = documents.sparkSession.sparkContext.broadcast(words)
+    folder = common_words(documents, ranks, most)
     pattern = exact_pattern()
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("rare", pa.list_(pa.string()))])
 
-    @F.arrow_udf("struct<ids array<int>, rare array<string>>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        """Ids of common words, and -1 - k in the place of the text's k-th rare word."""
-        known, find, whole = _known(shared.value), _splitter(*pattern), _long_encoder(ranks)
-        parts = []
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        known, find, parts = _known(folder), _splitter(*pattern), []
         for block in blocks(texts):
-            rows, rare = [], []
-            for text in block.to_pylist():
-                new: dict[str, bytes] = {}
-                out = []
-                for word in find(text or ""):
-                    ids = known.get(word) or new.get(word)
-                    if ids is None:
-                        if len(word) * 4 > LONG_WORD and len(word.encode()) > LONG_WORD:
-                            ids = np.array(whole.encode_ordinary(word), "<i4").tobytes()
-                        else:
-                            ids = new[word] = np.int32(-1 - len(new)).tobytes()
-                    out.append(ids)
-                rows.append(b"".join(out))
-                rare.append(list(new))
+            words = [find(text or "") for text in block.to_pylist()]
+            rare = word_ids(set(chain.from_iterable(words)).difference(known), ranks)
+            rows = [b"".join([known.get(word) or rare[word] for word in of]) for of in words]
             ends = np.cumsum([0, *map(len, rows)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
-            parts.append(pa.StructArray.from_arrays([ids, pa.array(rare, pa.list_(pa.string()))], fields=list(kind)))
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-    row = F.struct(*[documents[c] for c in documents.columns if c != "ids"]).alias("row")
-    found = documents.select(row, look_up.asNondeterministic()(documents["text"]).alias("found"))
-    rare = _let(rank_map(ranks), lambda table: F.transform("found.rare", lambda word: merge_ranked_pairs(word, table)))
-    ids = _let(rare, lambda of: F.flatten(F.transform(
-        "found.ids", lambda i: F.when(i < 0, F.get(of, -1 - i)).otherwise(F.array(i)))))
-    return found.select("row.*", F.when(F.size("found.rare") == 0, F.col("found.ids")).otherwise(ids).alias("ids"))
+            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4"))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    return documents.select(*(documents[c] for c in documents.columns if c != "ids"),
+                            encode.asNondeterministic()(documents["text"]).alias("ids"))
 
 
 def decode_ids(ids: Column, ranks: bytes) -> Column:

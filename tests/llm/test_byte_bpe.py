@@ -4,6 +4,7 @@ import os
 import random
 import sys
 
+import numpy as np
 import pytest
 
 from graphmill.llm import byte_bpe, token_counts
@@ -35,6 +36,16 @@ def test_ids_are_those_of_the_library(spark, ranks, most):
         assert r.decoded.decode() == (r.text or "")
 
 
+def test_rare_words_are_merged_together(spark, ranks):
+    words = {t for t in texts() if t} | {f"qz{i:x}w" * (1 + i % 60) for i in range(3000)}
+    library = byte_bpe._long_encoder(ranks)
+    assert {w: np.frombuffer(ids, "<i4").tolist() for w, ids in byte_bpe.word_ids(words, ranks).items()} == {
+        w: library.encode_ordinary(w) for w in words}
+    # the ranks are no part of the plan, where the driver would hold them many times over
+    plan = byte_bpe.encode_documents(spark.createDataFrame([(1, "a b", "", "")], DOCS), ranks)._jdf.queryExecution().toString()
+    assert "aggregate(" not in plan and "from_json" not in plan and "keys: [" not in plan
+
+
 @pytest.mark.parametrize("form", ["{}漢 ", "{}7\n"])
 def test_split_agrees_with_the_library_on_all_characters(ranks, form):
     split, library, whole = byte_bpe._splitter(*byte_bpe.exact_pattern()), token_counts._encoding(ranks), byte_bpe._long_encoder(ranks)
