@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter
 
 import pytest
 
@@ -145,6 +146,23 @@ def test_joint_reach_equals_picking_one_by_one(spark, size, picks):
     assert list(map(tuple, joint_reach(spark.createDataFrame(pairs, EDGES), picks).collect())) == want
 
 
+@pytest.mark.parametrize("hub_pairs", [0, 40, 300, 10**6])
+def test_recommendations_with_hubs(spark, hub_pairs):
+    rng = random.Random(8)
+    pairs = {(rng.randrange(60), rng.randrange(60)) for _ in range(150)}
+    for hub in (3, 7, 50):
+        pairs |= {(v, hub) for v in rng.sample(range(60), 20)} | {(hub, v) for v in rng.sample(range(60), 30)}
+    pairs = {(a, b) for a, b in pairs if a != b}
+    want = set()
+    for v in range(60):
+        shared = Counter(x for a, w in pairs if a == v for b, x in pairs if b == w and x != v and (v, x) not in pairs)
+        best = sorted(shared.items(), key=lambda s: (-s[1], s[0]))[:10]
+        want |= {(v, rank, x, n) for rank, (x, n) in enumerate(best, 1)}
+    got = recommendations(spark.createDataFrame(sorted(pairs) * 2 + [(5, 5)], "src bigint, dst bigint"), hub_pairs=hub_pairs)
+    rows = list(map(tuple, got.collect()))
+    assert len(rows) == len(want) and set(rows) == want
+
+
 def test_graph_as_matrix_text(spark, small_dir, scratch_dir):
     cells = {(r.i, r.j): r.value for r in follow_graph.follow_graph_matrix(spark, small_dir, scratch_dir + "/out").collect()}
     numbers = spark.read.parquet(f"{scratch_dir}/out/vertices").orderBy("index").collect()
