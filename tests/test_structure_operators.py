@@ -11,6 +11,7 @@ import pytest
 from graphmill.operators.cores import _lowered, core_numbers
 from graphmill.operators.distances import distance_summary
 from graphmill.operators.forest import first_links
+from graphmill.operators.motifs import two_hop_walks
 from graphmill.operators.routing import Routes
 from graphmill.operators.strong import strong_components
 from graphmill.operators.suggestions import joint_reach, recommendations
@@ -163,6 +164,18 @@ def test_recommendations_with_hubs(spark, hub_pairs):
     assert len(rows) == len(want) and set(rows) == want
 
 
+@pytest.mark.parametrize("cell_walks", [50, 10**6])
+def test_walks_are_added_up_where_edges_meet(spark, cell_walks):
+    pairs = small_graph(4, 40, 200)
+    want = Counter((a, x) for a, w in pairs for b, x in pairs if b == w)
+    got = two_hop_walks(spark.createDataFrame(pairs, EDGES), cell_walks)
+    rows = got.collect()
+    assert len(rows) == len(want) and {(r.src, r.dst): r.walks for r in rows} == want
+    # walks are not shuffled: nothing is added up after the steps have met
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString().split("CoGroup")[0]
+    assert two_hop_walks(spark.createDataFrame([], EDGES)).count() == 0
+
+
 def test_graph_as_matrix_text(spark, small_dir, scratch_dir):
     cells = {(r.i, r.j): r.value for r in follow_graph.follow_graph_matrix(spark, small_dir, scratch_dir + "/out").collect()}
     numbers = spark.read.parquet(f"{scratch_dir}/out/vertices").orderBy("index").collect()
