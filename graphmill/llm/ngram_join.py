@@ -7,16 +7,12 @@ with its transpose.  Only the part that can matter is computed:
 * Of each row only the rarest columns enter, enough of them that any two linked
   documents still meet in ``need`` of them.  Rare columns come first, so that a
   passage that many documents quote is in hardly any row's part.
-* Counts of shared columns are added up per pair, and a pair whose count is
-  below what its sizes demand is discarded.  The others are verified on whole
-  sets.
-
-A group of thousands of near copies would still meet in all pairs.  Such
-columns are first linked through single documents: each member is compared
-with one *pivot* of its columns, and pairs that already belong to one component
-need no further look.  When few pairs between components are left, or another
-pivot no longer halves them, all of those are computed, so no link between
-components is missed.
+
+Rows that meet in a column are gathered in *families*, each named after one
+row, and a family's product is computed with whole sets, in blocks of bounded
+size that are spread over all tasks.  Columns of near copies mostly agree on
+the row they name, so a document is in few families.  A block only returns
+which of its rows belong together, not the pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +27,7 @@ from pyspark.sql import Window
 
 from graphmill.llm.words import Words, blocks, mix, shingle_sets
 from graphmill.operators.components import connected_components
-from graphmill.sources.stage import fresh_folder, remove_own_folder, save_stage
+from graphmill.sources.stage import fresh_folder, remove_own_folder, save_stage, stored
 from graphmill.sources.tables import read_table
 
 WORDS = 5
@@ -39,13 +35,13 @@ WORDS = 5
 COUNTED = 1 << 22
 #: A shingle is frequent from this part of all shingles on, so that there are at most as many.
 FREQUENT = 1 << 21
-#: Pairs between components, for each entry of the matrix, that are computed without further pivots.
+#: Pairs that a block compares, for each entry of the matrix in an average partition.
 PAIRS_PER_ENTRY = 4
-
-
-def linked(overlap: Column, a: Column, b: Column) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` are similar enough: intersection over union of 0.75 or more."""
-    return 100 * overlap >= 75 * (a + b - overlap)
+#: Rows of a block, at least and at most, and its shingles.
+BLOCK_ROWS = 32, 4096
+BLOCK_SHINGLES = 1 << 21
+#: Cells of the part of a block that is multiplied at a time.
+CELLS = 1 << 22
 
 
 def _columns_of(size):
@@ -117,27 +113,38 @@ def _incidence(text: Column, frequent: np.ndarray) -> Column:
     return incidence.asNondeterministic()(text)
 
 
-def _whole_set(text: Column) -> Column:
-    """All shingles of a text."""
-
-    @F.arrow_udf("array<bigint>")
-    def whole(texts: pa.Array) -> pa.Array:
-        parts = []
-        for t in blocks(texts):
-            row, value = shingle_sets(Words(t, lower=True), WORDS)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(t)))])
-            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
-
-    return whole(text)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are linked, as edges ``(src, dst)``."""
-    of = lambda end: sets.select(F.col("id").alias(end), F.col("set").alias(f"set_{end}"))
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").where(
-        linked(overlap, F.size("set_a"), F.size("set_b"))).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+def together(texts: pa.Array) -> np.ndarray:
+    """For each text the first one that it can be reached from over links, by comparing all pairs."""
+    parts, before = [], 0
+    for t in blocks(texts):
+        row, value = shingle_sets(Words(t, lower=True), WORDS)
+        parts.append((row + before, value))
+        before += len(t)
+    row, value = (np.concatenate(x) for x in zip(*parts))
+    n = len(texts)
+    size = np.bincount(row, minlength=n)
+    _, column, often = np.unique(value, return_inverse=True, return_counts=True)
+    shared = often > 1
+    place = np.cumsum(shared) - 1
+    met = shared[column]
+    row, column = row[met], place[column[met]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap, width = np.zeros((n, n), np.float32), max(CELLS // n, 1)  # counts are exact below 2**24
+    for begin in range(0, int(shared.sum()), width):
+        low, high = np.searchsorted(column, [begin, begin + width])
+        part = np.zeros((n, width), np.float32)
+        part[row[low:high], column[low:high] - begin] = 1
+        overlap += part @ part.T
+    a, b = np.nonzero((100 * overlap >= 75 * (size[:, None] + size - overlap)) & (size > 0))
+    first = np.arange(n)
+    while True:
+        smaller = first.copy()
+        np.minimum.at(smaller, first[a], first[b])
+        smaller = smaller[smaller[first]]
+        if (smaller == first).all():
+            return first
+        first = smaller
 
 
 def _entries(rows: DataFrame) -> DataFrame:
@@ -159,68 +166,61 @@ def _entries(rows: DataFrame) -> DataFrame:
     return save_stage(met.join(enough, "id"), fresh_folder(spark, "entries"))
 
 
-def _pivot_pairs(entries: DataFrame, turn: int) -> DataFrame:
-    """For each row the pivot that it shares most columns with, if that is in another component.
+def _families(entries: DataFrame) -> DataFrame:
+    """``(id, size, family)``: any two rows that share a column are in a family together.
 
-    The pivot of a column is the row that comes first in an order that is the
-    same for all columns, so that near copies mostly agree on it.  At first
-    that is the row with the largest part of its columns in common with others:
-    the text that the copies were made from, if it is there.
+    A column names the row that has the largest part of its columns in common
+    with others: the text that copies were made from, if it is there.  Each row
+    is in the family that most of its columns name.  Only where the rows of a
+    column are in different families by that, all of them are also in the one
+    that the column names.
     """
-    order = F.struct(F.col("alone") if turn == 0 else F.xxhash64("id", F.lit(turn)), F.col("id"))
-    pivots = entries.groupBy("column").agg(F.min_by(F.struct("id", "size", "component"), order).alias("pivot"))
-    met = entries.join(pivots, "column").where(
-        (F.col("component") != F.col("pivot.component")) & _sizes_fit("size", "pivot.size"))
-    return met.groupBy("id", F.col("pivot.id").alias("b")).agg(F.count("*").alias("n")).groupBy(
-        F.col("id").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    spark = entries.sparkSession
+    names = stored(entries.groupBy("column").agg(F.min_by("id", F.struct("alone", "id")).alias("named")), "column-names")
+    named = stored(entries.join(names, "column").select("column", "id", "size", "named"), "named-columns")
+    main = stored(named.groupBy("id", "size", "named").agg(F.count("*").alias("n")).groupBy("id", "size").agg(
+        F.max_by("named", F.struct("n", "named")).alias("family")), "main-families")
+    split = stored(named.join(main.select("id", "family"), "id").groupBy("column").agg(
+        F.min("family").alias("low"), F.max("family").alias("high")).where("low != high").select("column"), "split-columns")
+    others = named.join(split, "column", "left_semi").select("id", "size", F.col("named").alias("family"))
+    return save_stage(main.unionByName(others).distinct(), fresh_folder(spark, "families"))
 
 
-def _sizes_fit(a: str, b: str) -> Column:
-    return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
+def _block_rows(entries: DataFrame) -> int:
+    """How many rows a block may have: the larger the matrix, the larger the blocks that still leave tasks even."""
+    share = entries.count() / int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least, most = BLOCK_ROWS
+    return min(max(int((2 * PAIRS_PER_ENTRY * share) ** 0.5), least), most)
 
 
-def _product_pairs(entries: DataFrame) -> DataFrame:
-    """All pairs between components whose count of shared columns is what their sizes demand.
+def _blocks(families: DataFrame, block_rows: int) -> DataFrame:
+    """``(id, family, block)``: families in blocks of bounded size, so that any two rows of one meet in a block.
 
-    Of two linked rows, the one whose entered columns end first has all it
-    shares up to there in the count, and at most its other columns besides.
+    A large family is dealt out in pieces of half a block, and each two pieces are a block.
     """
-    a, b = entries.alias("a"), entries.alias("b")
-    pairs = a.join(b, (F.col("a.column") == F.col("b.column")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.component") != F.col("b.component")) & _sizes_fit("a.size", "b.size"))
-    counted = pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("met"))
-    sizes = entries.select("id", "size").distinct()
-    of = lambda end, size: sizes.select(F.col("id").alias(end), F.col("size").alias(size))
-    rest = lambda size: F.expr(f"(3 * {size} + 3) div 4 - 1 - {size} div 16")
-    return counted.join(of("a", "m"), "a").join(of("b", "n"), "b").where(
-        F.col("met") + F.greatest(rest("m"), rest("n")) >= F.expr("(3 * (m + n) + 6) div 7"))
-
-
-def _components(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    full = F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_SHINGLES)
+    pieces = stored(families.groupBy("family").agg(F.count("*").alias("rows"), full.alias("full")).where("rows > 1").select(
+        "family", F.when(F.col("full") <= 1, 1).otherwise(F.ceil(2 * F.col("full"))).cast("bigint").alias("pieces")), "pieces")
+    own = F.pmod(F.xxhash64("id"), "pieces")
+    other = F.explode(F.expr("if(pieces = 1, array(0L), filter(sequence(0L, pieces - 1), p -> p != own))"))
+    return families.join(pieces, "family").withColumn("own", own).withColumn("other", other).select(
+        "id", "family", (F.least("own", "other") * F.col("pieces") + F.greatest("own", "other")).alias("block"))
+
+
+def _components(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """``(vid, component)`` of all rows that are linked with another one."""
-    spark = entries.sparkSession
-    links = None
-    labels = spark.createDataFrame([], "vid bigint, component bigint")
-    turn, before = 0, float("inf")
-    while True:
-        tagged = entries.withColumn("component", F.col("id")) if links is None else entries.join(
-            labels.withColumnRenamed("vid", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = tagged.groupBy("column", "component").agg(F.count("*").alias("n")).groupBy("column").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.count("*").alias("parts")).where("parts > 1")
-        mixed = save_stage(mixed, fresh_folder(spark, "mixed-columns"))
-        rows, pairs = mixed.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2)).first()
-        if not pairs:
-            return labels
-        between = save_stage(tagged.join(mixed.select("column"), "column"), fresh_folder(spark, "mixed-entries"))
-        last = pairs <= PAIRS_PER_ENTRY * rows or pairs > before / 2
-        new = save_stage(_verified(_product_pairs(between) if last else _pivot_pairs(between, turn), sets),
-                         fresh_folder(spark, "links"))
-        if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            labels = save_stage(connected_components(links), fresh_folder(spark, "linked"))
-        if last:
-            return labels
-        turn, before = turn + 1, pairs
+    placed = stored(_blocks(_families(entries), _block_rows(entries)), "blocks")
+    texts = stored(documents.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(
+        ["doc_id"]).select(F.col("doc_id").alias("id"), "text"), "texts-to-compare")
+
+    def links(block: pa.Table) -> pa.Table:
+        ids = block.column("id").to_numpy()
+        first = together(block.column("text").combine_chunks())
+        linked = first != np.arange(len(first))
+        return pa.table({"src": ids[linked], "dst": ids[first[linked]]})
+
+    found = placed.join(texts, "id").groupBy("family", "block").applyInArrow(links, "src bigint, dst bigint")
+    return stored(connected_components(stored(found, "links")), "linked")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -245,11 +245,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         F.col("digest") == F.col("of"))).select("id", "size", "columns").dropDuplicates(["id"])
     entries = _entries(firsts)
     remove_own_folder(spark, f"{folder}/matrix")
-    wanted = save_stage(entries.select("id").distinct(), fresh_folder(spark, "rows-to-verify"))
-    sets = save_stage(
-        documents.join(wanted, F.col("doc_id") == F.col("id"), "semi").dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("id"), _whole_set(F.col("text")).alias("set")), fresh_folder(spark, "whole-sets"))
-    labels = _components(entries, sets)
+    labels = _components(entries, documents)
     named = save_stage(classes.join(labels, F.col("id") == F.col("vid"), "left").select(
         F.col("size").alias("s"), F.col("digest").alias("d"), F.col("other").alias("o"),
         F.coalesce("component", "id").alias("component")), fresh_folder(spark, "named-sets"))

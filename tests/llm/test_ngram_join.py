@@ -73,3 +73,28 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     got = ngram_join.similar_documents(spark.createDataFrame([(4, text, "", ""), (4, text, "", ""), (None, text, "", "")], DOCS))
     assert sorted(map(tuple, got.collect()), key=str) == [(4, 2, 4), (4, 2, 4), (None, 2, 4)]
     assert ngram_join.similar_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_near_copies_meet_in_blocks_and_not_in_pairs(spark):
+    """Copies that are too far from each other to be linked are compared without a row for each pair."""
+    rng = random.Random(8)
+    text = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(400):
+        copy = list(text)
+        for at in rng.sample(range(100), 0 if i == 0 else 3 + i % 8):
+            copy[at] = f"x{rng.randrange(10**9)}"
+        rows.append((i, " ".join(copy), "x", "x"))
+    matrix = [(i, len(t.split()) - 4, c) for i, t, *_ in rows for c in (1, 2)]
+    entries = spark.createDataFrame([(c, i, size, 0.0) for i, size, c in matrix], "column bigint, id bigint, size bigint, alone double")
+    families = ngram_join._families(entries)
+    assert families.count() == 400
+    placed = ngram_join._blocks(families, 100).collect()
+    assert len(placed) == 400 * 7
+    of = {}
+    for r in placed:
+        of.setdefault(r.block, set()).add(r.id)
+    assert max(map(len, of.values())) < 150
+    assert len({frozenset((a, b)) for ids in of.values() for a in ids for b in ids if a < b}) == 400 * 399 // 2
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain(rows)
