@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 # Join partial products a task should produce at most before a key is split.
 PRODUCTS_PER_TASK = 5_000_000
+# Tasks for each ``PRODUCTS_PER_TASK`` products, so that one has room for a key that is just not split.
+TASKS_PER_SHARE = 4
 # A key is split from this part of all products on.  At most so many keys can
 # reach it, and they have at most twice as many buckets together, so the list of
 # split keys can be broadcast whatever the size of the matrices.
@@ -80,6 +82,10 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     to hash rows into buckets.  The result has every column of both inputs
     except the keys plus a single key column named after ``left_key``; it is
     exactly the plain inner join.
+
+    The number of tasks follows from the number of products: small partitions
+    that Spark puts together by their bytes may hold far too many, and what is
+    added up per cell in a task takes memory for each product.
     """
     fan = inner_fanout(left, right, left_key, right_key)
     total = fan.agg(F.sum(F.col("products").cast("double"))).first()[0] or 0.0
@@ -99,6 +105,9 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     )
     ls = _salt(left, split_keys, left_key, "l", left_spread)
     rs = _salt(right.withColumnRenamed(right_key, "_rk"), split_keys, "_rk", "r", right_spread)
+    if total > products_per_task:
+        tasks = int(TASKS_PER_SHARE * total / bucket_products) + 1
+        ls, rs = ls.repartition(tasks, left_key, "_salt"), rs.repartition(tasks, "_rk", "_salt")
     joined = ls.join(rs, (ls[left_key] == rs["_rk"]) & (ls["_salt"] == rs["_salt"]))
     return joined.drop("_rk", "_salt")
 

@@ -118,6 +118,15 @@ def test_factorization_predicts_held_out_cells_of_a_low_rank_matrix(spark):
     assert rmse < 0.15 * float(np.std(full))
 
 
+def test_tasks_of_a_join_grow_with_its_products_not_with_its_bytes(spark):
+    left = spark.createDataFrame([(x % 40, x) for x in range(400)], "k bigint, i bigint")
+    right = spark.createDataFrame([(y % 40, y) for y in range(400)], "k bigint, j bigint")
+    joined = matrix.skew_join(left.hint("merge"), right.hint("merge"), "k", "k", ["i"], ["j"], products_per_task=500)
+    at = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in at) == 4000
+    assert max(r["count"] for r in at) <= 1000
+
+
 def test_skew_join_with_capped_buckets_stays_exact(spark):
     left = spark.createDataFrame([(0, x, 1.0) for x in range(50)] + [(1, 99, 2.0)], "k bigint, i bigint, a double")
     right = spark.createDataFrame([(0, y, 3.0) for y in range(40)] + [(2, 7, 1.0)], "k bigint, j bigint, b double")
