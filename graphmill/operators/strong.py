@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphmill.operators.components import spread_minimum
+from graphmill.operators.components import connected_components, spread_minimum
 from graphmill.sources.stage import fresh_folder, save_stage, stored
 
 
@@ -52,3 +52,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
         left = save_stage(inside.join(done.select(F.col("vid").alias("src")), "src", "left_anti").join(
             done.select(F.col("vid").alias("dst")), "dst", "left_anti").select("src", "dst"), f"{folder}/{turn}")
     return found.groupBy("vid").agg(F.min("component").alias("component"))
+
+
+def weak_and_strong_components(edges: DataFrame) -> DataFrame:
+    """``(vid, weak_component, strong_component)``: each vertex with the smallest id of both its components.
+
+    Each strong component counts as one vertex when directions are ignored, so
+    that only edges between different ones are left to be followed.  Its label
+    is its smallest id, and the smallest of these labels is that of the whole.
+    """
+    strong = stored(strong_components(edges), "strong-components")
+    between = edges.join(strong.select(F.col("vid").alias("src"), F.col("component").alias("a")), "src").join(
+        strong.select(F.col("vid").alias("dst"), F.col("component").alias("b")), "dst").where("a != b")
+    between = stored(between.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "edges-between")
+    weak = stored(connected_components(between, strong.select(F.col("component").alias("vid")).distinct()), "weak-components")
+    return strong.withColumnRenamed("component", "strong_component").join(
+        weak.select(F.col("vid").alias("strong_component"), F.col("component").alias("weak_component")), "strong_component").select(
+        "vid", "weak_component", "strong_component")

@@ -8,6 +8,8 @@ from collections import Counter
 
 import pytest
 
+from graphmill.operators import strong
+from graphmill.operators.components import connected_components
 from graphmill.operators.cores import _lowered, core_numbers
 from graphmill.operators.distances import distance_summary
 from graphmill.operators.forest import first_links
@@ -86,6 +88,24 @@ def test_strong_components_are_mutually_reachable(spark, size):
     assert {r.vid: r.component for r in got} == want and len(got) == len(want)
 
 
+@pytest.mark.parametrize("size", [(60, 300), (80, 60), (5, 0)])
+def test_weak_components_are_those_of_strong_ones(spark, size):
+    pairs = small_graph(5, *size)
+    reach, either = reachable(pairs), reachable(pairs + [(b, a) for a, b in pairs])
+    want = {v: (min(either[v]), min(w for w in reach[v] if v in reach[w])) for v in reach}
+    got = strong.weak_and_strong_components(spark.createDataFrame(pairs, EDGES)).collect()
+    assert {r.vid: (r.weak_component, r.strong_component) for r in got} == want and len(got) == len(want)
+
+
+def test_weak_components_follow_only_edges_between_strong_ones(spark, monkeypatch):
+    followed = []
+    monkeypatch.setattr(strong, "connected_components", lambda edges, vertices: followed.extend(edges.collect()) or connected_components(edges, vertices))
+    ring = [(k, (k + 1) % 20) for k in range(20)]
+    got = strong.weak_and_strong_components(spark.createDataFrame([*ring, (7, 30), (8, 30)], EDGES)).collect()
+    assert [tuple(r) for r in followed] == [(0, 30)]
+    assert {(r.weak_component, r.strong_component) for r in got} == {(0, 0), (0, 30)}
+
+
 @pytest.mark.parametrize("size", [(60, 300), (80, 60), (5, 0)])
 def test_first_links_equal_joining_in_order(spark, size):
     pairs = small_graph(3, *size)
